@@ -1,0 +1,23 @@
+"""Reference SQL of the jobs, for checking them against an independent engine.
+
+Each ``<job>.sql`` file lies beside the code of its job and states in plain
+SQL what the job returns, over views named after the stored tables.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_ROOT = Path(__file__).resolve().parent
+
+
+def reference_sql(name: str) -> str:
+    """The reference SQL of job ``name``."""
+    for path in _ROOT.rglob(f"{name}.sql"):
+        return path.read_text()
+    raise KeyError(name)
+
+
+def reference_sql_names() -> list[str]:
+    """Names of all jobs that have reference SQL."""
+    return sorted(p.stem for p in _ROOT.rglob("*.sql"))
