@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from registry_engine.operators import dimensions, graph, quality, summaries
 from registry_engine.operators.filters import LeadCriteria, SearchCriteria
 from registry_engine.operators.ranking import commonest_values
-from registry_engine.plans import breakdowns, dashboard, profile
+from registry_engine.plans import breakdowns, dashboard, ingest, profile
 from registry_engine.plans import leads as lead_plans
 from registry_engine.plans import search as search_plans
-from registry_engine.schemas import LARGE_TABLES
+from registry_engine.schemas import CODE_TABLES, LARGE_TABLES
 from registry_engine.session import fresh_dir, read_table, shared_dir
+from registry_engine.sources import archives as archives_src
+from registry_engine.sources import exports
+from registry_engine.sources import links as links_src
 
 
 class Snapshot:
@@ -299,3 +302,78 @@ def corporate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     shared_dir(spark)
     snap = Snapshot(spark, data_dir)
     return graph.corporate_groups(snap.empresas, snap.socios)
+
+
+# Archives and ingest ----------------------------------------------------------
+
+def unpack_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    return archives_src.unpack_archives(Snapshot(spark, data_dir).archives)
+
+
+def route_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    return archives_src.route_members(Snapshot(spark, data_dir).archives)
+
+
+def _parse_layout(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    records = archives_src.parsed_records(Snapshot(spark, data_dir).archives, (table,))
+    return archives_src.layout_rows(records, table)
+
+
+def parse_empresas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _parse_layout(spark, data_dir, "empresas")
+
+
+def parse_estabelecimentos(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _parse_layout(spark, data_dir, "estabelecimentos")
+
+
+def parse_socios(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _parse_layout(spark, data_dir, "socios")
+
+
+def parse_simples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _parse_layout(spark, data_dir, "simples")
+
+
+def parse_code_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = archives_src.parsed_records(Snapshot(spark, data_dir).archives, CODE_TABLES)
+    return archives_src.code_table_rows(records)
+
+
+def malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the over-long records of all archives apart and return them."""
+    return ingest.quarantine_malformed(Snapshot(spark, data_dir).archives,
+                                       fresh_dir(spark, "malformed_lines"))
+
+
+def ingest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the snapshot's archives into ten fresh tables and return the load report."""
+    return ingest.ingest_snapshot(Snapshot(spark, data_dir).archives,
+                                  fresh_dir(spark, "ingest_snapshot"))
+
+
+# Download site --------------------------------------------------------------
+
+def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return links_src.page_links(Snapshot(spark, data_dir).index_pages)
+
+
+def file_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return links_src.file_links(Snapshot(spark, data_dir).index_pages)
+
+
+def fetch_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    snap = Snapshot(spark, data_dir)
+    return links_src.fetch_manifest(snap.index_pages, snap.archives)
+
+
+# Exports --------------------------------------------------------------------
+
+def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the default lead list as ``;``-separated text; return rows and header."""
+    return exports.export_csv(lead_list(spark, data_dir), fresh_dir(spark, "export_csv"))
+
+
+def export_xlsx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the default lead list as workbooks; return each workbook's rows."""
+    return exports.export_xlsx(lead_list(spark, data_dir), fresh_dir(spark, "export_xlsx"))
