@@ -10,6 +10,8 @@ written result read back.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from registry_engine.operators import dimensions, graph, quality, summaries
@@ -18,11 +20,14 @@ from registry_engine.operators.ranking import commonest_values
 from registry_engine.plans import breakdowns, dashboard, ingest, profile
 from registry_engine.plans import leads as lead_plans
 from registry_engine.plans import search as search_plans
-from registry_engine.schemas import CODE_TABLES, LARGE_TABLES
-from registry_engine.session import fresh_dir, read_table, shared_dir
+from registry_engine.schemas import CODE_TABLES, LARGE_TABLES, REGISTRY_TABLES
+from registry_engine.session import fresh_dir, read_table, shared_dir, table_path
 from registry_engine.sources import archives as archives_src
 from registry_engine.sources import exports
 from registry_engine.sources import links as links_src
+from registry_engine.sources import report
+from registry_engine.streaming import archive_ingest, new_leads, state_counts
+from registry_engine.streaming import sources as stream_sources
 
 
 class Snapshot:
@@ -377,3 +382,37 @@ def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_xlsx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the default lead list as workbooks; return each workbook's rows."""
     return exports.export_xlsx(lead_list(spark, data_dir), fresh_dir(spark, "export_xlsx"))
+
+
+# Streams --------------------------------------------------------------------
+
+def streaming_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count establishments per state from a stream of the snapshot's establishment files."""
+    run = fresh_dir(spark, "streaming_state_counts")
+    stream = stream_sources.table_stream(spark, data_dir, "estabelecimentos")
+    return state_counts.run_state_counts(stream, os.path.join(run, "result"),
+                                         os.path.join(run, "checkpoint"))
+
+
+def streaming_new_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed the default lead criteria's leads, without a cut, from an establishment stream."""
+    snap = Snapshot(spark, data_dir)
+    run = fresh_dir(spark, "streaming_new_leads")
+    stream = stream_sources.table_stream(spark, data_dir, "estabelecimentos")
+    return new_leads.run_lead_feed(stream, snap.empresas, snap.municipios,
+                                   default_lead_criteria(snap), os.path.join(run, "leads"),
+                                   os.path.join(run, "checkpoint"))
+
+
+def streaming_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the snapshot's archives as a stream of arriving files; return the load report."""
+    run = fresh_dir(spark, "streaming_ingest")
+    stream = stream_sources.table_stream(spark, data_dir, "archives",
+                                         schema=stream_sources.ARCHIVE_SCHEMA)
+    return archive_ingest.run_archive_ingest(stream, os.path.join(run, "tables"),
+                                             os.path.join(run, "checkpoint"))
+
+
+def table_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and stored MiB of the ten registry tables of the snapshot."""
+    return report.table_report(spark, {t: table_path(data_dir, t) for t in REGISTRY_TABLES})
