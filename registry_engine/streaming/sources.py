@@ -7,6 +7,12 @@ from pyspark.sql import types as T
 
 from registry_engine.schemas import layout_schema
 
+BINARY_FILE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType(), False),
+    T.StructField("modificationTime", T.TimestampType(), False),
+    T.StructField("length", T.LongType(), False),
+    T.StructField("content", T.BinaryType(), True),
+])
 ARCHIVE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType(), True),
     T.StructField("modification_time", T.TimestampType(), True),
@@ -33,8 +39,9 @@ def table_stream(spark: SparkSession, folder: str, table: str | None = None,
 
 def archive_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None
                    ) -> DataFrame:
-    """New ``.zip`` files of a landing folder as ``(path, modification_time, length, content)``."""
-    reader = (spark.readStream.format("binaryFile").option("pathGlobFilter", "*.zip")
+    """New ``.zip`` files of a landing folder as ``(path, modificationTime, length, content)``."""
+    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+              .option("pathGlobFilter", "*.zip")
               .option("recursiveFileLookup", "true"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -1,0 +1,38 @@
+"""Every job with reference SQL returns exactly what the SQL returns under DuckDB."""
+
+from __future__ import annotations
+
+import math
+from collections import Counter
+
+import pytest
+
+from registry_engine import jobs
+from registry_engine.reference_sql import reference_sql, reference_sql_names
+from tests.conftest import duck
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 6)
+    if hasattr(v, "isoformat"):
+        return v.isoformat()
+    return v
+
+
+def _bag(rows):
+    return Counter(tuple(_norm(v) for v in r) for r in rows)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+@pytest.mark.parametrize("name", reference_sql_names())
+def test_job_matches_reference_sql(spark, request, folder, name):
+    data_dir = request.getfixturevalue(folder)
+    got = getattr(jobs, name)(spark, data_dir).collect()
+    want = duck(data_dir).execute(reference_sql(name)).fetchall()
+    assert _bag(got) == _bag(want)
+
+
+def test_every_reference_sql_has_a_job():
+    for name in reference_sql_names():
+        assert callable(getattr(jobs, name))
