@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,21 +30,31 @@ def formatted_id(full: Column | str) -> Column:
         F.substring(v, 13, 2))
 
 
-def _check_digit(digits: list[Column], weights: tuple[int, ...]) -> Column:
-    total = reduce(lambda a, b: a + b, [d * w for d, w in zip(digits, weights)])
-    r = total % 11
-    return F.when(r < 2, F.lit(0)).otherwise(11 - r)
+def _weighted_sum(digits: Column, weights: tuple[int, ...]) -> Column:
+    """Sum of ``digits[i] * weights[i]`` as one compact array expression."""
+    pairs = F.zip_with(digits, F.array(*[F.lit(w) for w in weights]), lambda d, w: d * w)
+    return F.aggregate(pairs, F.lit(0), lambda acc, x: acc + x)
+
+
+def _digit_of(total: Column) -> Column:
+    """The check digit of a weighted sum: 0 when ``sum mod 11`` is 0 or 1, else ``11 - r``.
+
+    Written as ``((11 - r) mod 11) mod 10`` so the sum is referenced once.
+    """
+    return ((F.lit(11) - total % 11) % 11) % 10
 
 
 def expected_check_digits(basico: Column | str, ordem: Column | str) -> Column:
     """The two check digits the modulus-11 rule gives, as text.
 
     Null unless the root is exactly 8 ASCII digits and the order exactly 4.
+    The digits are an array and the weighted sums array aggregates, which
+    keeps the expression small however often the optimizer inlines it.
     """
     b, o = _col(basico), _col(ordem)
     base = F.concat(b, o)
-    digits = [F.substring(base, i + 1, 1).cast("int") for i in range(12)]
-    first = _check_digit(digits, FIRST_DIGIT_WEIGHTS)
-    second = _check_digit(digits + [first], SECOND_DIGIT_WEIGHTS)
+    digits = F.transform(F.sequence(F.lit(1), F.lit(12)), lambda i: F.substring(base, i, 1).cast("int"))
+    first = _digit_of(_weighted_sum(digits, FIRST_DIGIT_WEIGHTS))
+    second = _digit_of(_weighted_sum(digits, SECOND_DIGIT_WEIGHTS[:12]) + first * SECOND_DIGIT_WEIGHTS[12])
     valid = b.rlike(r"^[0-9]{8}\z") & o.rlike(r"^[0-9]{4}\z")
     return F.when(valid, F.concat(first.cast("string"), second.cast("string")))

@@ -74,8 +74,9 @@ def invalid_check_digits(establishments: DataFrame) -> DataFrame:
     """Distinct IDs whose check digits disagree with the modulus-11 rule (or cannot have any)."""
     ids = establishments.select(*ID_COLUMNS).distinct()
     expected = expected_check_digits("cnpj_basico", "cnpj_ordem")
+    # Null-safe inequality keeps a single reference to the (large) expression.
     return (ids.select(*ID_COLUMNS, expected.alias("expected"))
-            .where(F.col("expected").isNull() | (F.col("cnpj_dv") != F.col("expected"))))
+            .where(~F.col("cnpj_dv").eqNullSafe(F.col("expected"))))
 
 
 def orphan_establishments(companies: DataFrame, establishments: DataFrame) -> DataFrame:
