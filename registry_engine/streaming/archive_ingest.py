@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from registry_engine.schemas import LAYOUTS, REGISTRY_TABLES
-from registry_engine.sources.archives import layout_rows, load_report, parsed_records
+from registry_engine.sources.archives import by_path, layout_rows, load_report, parsed_records
 
 STAGING = "_records"
 
@@ -25,13 +25,20 @@ def _batch_dir(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch_id={batch_id}")
 
 
-def start_archive_ingest(archives: DataFrame, out_dir: str, checkpoint_dir: str
-                         ) -> StreamingQuery:
-    """Start loading archives as they arrive into ``out_dir/<table>``."""
+def start_archive_ingest(archives: DataFrame, out_dir: str, checkpoint_dir: str,
+                         by_reference: bool = False) -> StreamingQuery:
+    """Start loading archives as they arrive into ``out_dir/<table>``.
+
+    ``archives`` streams ``(path, content)``; with ``by_reference`` the
+    content is null and each batch's archives are opened from storage by
+    path, one task per archive.
+    """
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         staged_dir = _batch_dir(os.path.join(out_dir, STAGING), batch_id)
+        if by_reference:
+            batch = by_path(batch)
         parsed_records(batch).write.mode("overwrite").partitionBy("table_name").parquet(staged_dir)
         staged = spark.read.parquet(staged_dir)
         for table in REGISTRY_TABLES:
@@ -59,8 +66,9 @@ def ingest_report(spark, out_dir: str) -> DataFrame:
         return spark.createDataFrame([], "table_name string, files bigint, rows bigint")
 
 
-def run_archive_ingest(archives: DataFrame, out_dir: str, checkpoint_dir: str) -> DataFrame:
+def run_archive_ingest(archives: DataFrame, out_dir: str, checkpoint_dir: str,
+                       by_reference: bool = False) -> DataFrame:
     """Load everything that has arrived, then return the load report."""
-    start_archive_ingest(archives, out_dir, checkpoint_dir).awaitTermination()
+    start_archive_ingest(archives, out_dir, checkpoint_dir, by_reference).awaitTermination()
     return ingest_report(archives.sparkSession, out_dir).select(
         "table_name", F.col("files").cast("long"), F.col("rows").cast("long"))

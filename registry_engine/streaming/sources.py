@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from registry_engine.schemas import layout_schema
@@ -39,10 +40,15 @@ def table_stream(spark: SparkSession, folder: str, table: str | None = None,
 
 def archive_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None
                    ) -> DataFrame:
-    """New ``.zip`` files of a landing folder as ``(path, modificationTime, length, content)``."""
+    """New ``.zip`` files of a landing folder as ``(path, content)`` with a null ``content``.
+
+    Only file names flow through the stream; each archive is opened from
+    storage by path when its batch is parsed, so archive size is not bounded
+    by memory or by Spark's 2 GiB value limit.
+    """
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("pathGlobFilter", "*.zip")
               .option("recursiveFileLookup", "true"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(folder)
+    return reader.load(folder).select("path", F.lit(None).cast("binary").alias("content"))

@@ -148,3 +148,19 @@ def test_parse_matches_snapshot_archives(spark, small_dir):
         assert getattr(jobs, f"parse_{table}")(spark, small_dir).count() == report[table]
     code_rows = jobs.parse_code_tables(spark, small_dir).count()
     assert code_rows == sum(v for k, v in report.items() if len(LAYOUTS[k]) == 2)
+
+
+def test_archives_read_by_path(spark, tmp_path):
+    folder = tmp_path / "landing" / "2025-12"
+    folder.mkdir(parents=True)
+    (folder / "Cnaes.zip").write_bytes(make_zip({"X.CNAECSV": CODES}))
+    (folder / "Empresas0.zip").write_bytes(make_zip({"lote/Y.EMPRECSV": COMPANY}))
+    (folder / "Vazio.zip").write_bytes(b"")
+    archives = src.read_archive_folder(spark, str(tmp_path / "landing"))
+    members = src.unpack_archives(archives).collect()
+    # Spark's file listing skips zero-byte files, so the empty archive is not seen.
+    assert sorted(r.member for r in members) == ["X.CNAECSV", "lote/Y.EMPRECSV"]
+    assert all(r.error is None for r in members)
+    records = src.parsed_records(archives)
+    assert src.layout_rows(records, "empresas").count() == 2
+    assert src.code_table_rows(records).count() == 9

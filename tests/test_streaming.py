@@ -85,10 +85,11 @@ def test_archive_ingest_survives_restart(spark, small_dir, tmp_path):
     # First run sees only the first half; the second run, after the rest arrives, resumes.
     hold = tmp_path / "hold"
     shutil.move(str(landing / "batch1"), str(hold))
-    archive_ingest.run_archive_ingest(stream_sources.archive_stream(spark, str(landing), 3), out, ckpt)
+    archive_ingest.run_archive_ingest(stream_sources.archive_stream(spark, str(landing), 3), out,
+                                      ckpt, by_reference=True)
     shutil.move(str(hold), str(landing / "batch1"))
     report = archive_ingest.run_archive_ingest(
-        stream_sources.archive_stream(spark, str(landing), 3), out, ckpt)
+        stream_sources.archive_stream(spark, str(landing), 3), out, ckpt, by_reference=True)
     got = {r.table_name: (r.files, r.rows) for r in report.collect()}
     want = {r.table_name: (r.files, r.rows) for r in jobs.ingest_snapshot(spark, small_dir).collect()}
     assert got == want
