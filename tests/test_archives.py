@@ -164,3 +164,42 @@ def test_archives_read_by_path(spark, tmp_path):
     records = src.parsed_records(archives)
     assert src.layout_rows(records, "empresas").count() == 2
     assert src.code_table_rows(records).count() == 9
+
+
+def test_extracted_files_read_by_spark_match_archive_parse(spark, archives, tmp_path):
+    from registry_engine.sources.csv_files import read_layout_csv
+    (tmp_path / "codes.csv").write_bytes(CODES)
+    (tmp_path / "company.csv").write_bytes(COMPANY)
+    got = sorted(tuple(r) for r in read_layout_csv(spark, str(tmp_path / "codes.csv"), "cnaes").collect())
+    want = sorted((r.codigo, r.descricao) for r in
+                  src.code_table_rows(src.parsed_records(archives)).collect())
+    assert got == want
+    companies = read_layout_csv(spark, [str(tmp_path / "company.csv")] * 1, "empresas").collect()
+    assert sorted(r.cnpj_basico for r in companies) == ["00000001", "00000002"]
+
+
+def test_ingest_extracted_files(spark, tmp_path):
+    from registry_engine.plans.ingest import ingest_extracted
+    src_dir = tmp_path / "extracted"
+    (src_dir / "nested").mkdir(parents=True)
+    (src_dir / "F.K03200$Z.D51213.CNAECSV").write_bytes(CODES)
+    (src_dir / "K3241.K03200Y0.D51213.EMPRECSV").write_bytes(COMPANY)
+    (src_dir / "nested" / "K3241.K03200Y1.D51213.EMPRECSV").write_bytes(COMPANY)
+    (src_dir / "LEIAME.pdf").write_bytes(b"%PDF")
+    (src_dir / "X.MOTICSV").write_bytes(b'"11";"b";""\n"12";"c"\n')
+    out = str(tmp_path / "tables")
+    report = {r.table_name: (r.files, r.rows) for r in ingest_extracted(spark, str(src_dir), out).collect()}
+    # The long record whose surplus field is empty is dropped too.
+    assert report == {"cnaes": (1, 9), "empresas": (2, 4), "motivos": (1, 1)}
+    assert spark.read.parquet(os.path.join(out, "empresas")).columns == list(LAYOUTS["empresas"])
+
+
+def test_ingest_folder_by_path(spark, tmp_path):
+    from registry_engine.plans.ingest import ingest_folder
+    folder = tmp_path / "zips"
+    folder.mkdir()
+    (folder / "Cnaes.zip").write_bytes(make_zip({"X.CNAECSV": CODES}))
+    (folder / "Empresas.zip").write_bytes(make_zip({"a/Y.EMPRECSV": COMPANY, "Y.EMPRECSV": COMPANY}))
+    report = {r.table_name: (r.files, r.rows)
+              for r in ingest_folder(spark, str(folder), str(tmp_path / "out")).collect()}
+    assert report == {"cnaes": (1, 9), "empresas": (2, 4)}
