@@ -416,3 +416,9 @@ def streaming_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and stored MiB of the ten registry tables of the snapshot."""
     return report.table_report(spark, {t: table_path(data_dir, t) for t in REGISTRY_TABLES})
+
+
+def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's totals and per-state counts, reading the establishments once."""
+    snap = Snapshot(spark, data_dir)
+    return dashboard.dashboard_summary(snap.empresas, snap.estabelecimentos)

@@ -129,28 +129,32 @@ def simples_by_state(establishments: DataFrame, simples: DataFrame) -> DataFrame
              .select("cnpj_basico", "uf").distinct())
     regimes = simples.select("cnpj_basico", "opcao_simples", "opcao_mei")
     joined = heads.join(regimes, "cnpj_basico", "inner")
+    # (root, state) pairs are distinct and a company has at most one regime
+    # row, so conditional row counts are distinct-company counts.
     return joined.groupBy("uf").agg(
-        F.count_distinct(F.when(F.col("opcao_simples") == "S", F.col("cnpj_basico")))
-        .alias("simples_companies"),
-        F.count_distinct(F.when(F.col("opcao_mei") == "S", F.col("cnpj_basico")))
-        .alias("mei_companies"),
+        F.count_if(F.col("opcao_simples") == "S").alias("simples_companies"),
+        F.count_if(F.col("opcao_mei") == "S").alias("mei_companies"),
     )
 
 
 def largest_networks(companies: DataFrame, establishments: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` company roots with most establishments, with name and active count.
 
-    Counting per root is a partial aggregation; only the ``k`` winners
-    (a proven bound) are broadcast to pick names from the company table.
+    Counting per root is one partial aggregation over the establishments; the
+    ``k`` winners (a bounded report) are taken once, and their names are read
+    from the company table through a pushed-down ``IN`` filter on the root.
     """
     per_root = establishments.groupBy("cnpj_basico").agg(
         _rows().alias("establishments"),
         F.count_if(F.col("situacao_cadastral") == ACTIVE_STATUS).alias("active"))
-    winners = per_root.orderBy(F.col("establishments").desc(),
-                               F.col("cnpj_basico").asc()).limit(k)
-    names = (companies.select("cnpj_basico", "razao_social")
-             .join(F.broadcast(winners.select("cnpj_basico")), "cnpj_basico", "left_semi")
+    order = [F.col("establishments").desc(), F.col("cnpj_basico").asc()]
+    winners_rows = per_root.orderBy(*order).limit(k).collect()
+    spark = establishments.sparkSession
+    winners = spark.createDataFrame(
+        winners_rows, "cnpj_basico string, establishments bigint, active bigint")
+    roots = [r.cnpj_basico for r in winners_rows]
+    names = (companies.where(F.col("cnpj_basico").isin(roots))
              .groupBy("cnpj_basico").agg(F.min("razao_social").alias("razao_social")))
     return (winners.join(names, "cnpj_basico", "left")
             .select("cnpj_basico", "razao_social", "establishments", "active")
-            .orderBy(F.col("establishments").desc(), F.col("cnpj_basico").asc()))
+            .orderBy(*order))

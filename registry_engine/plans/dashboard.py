@@ -100,3 +100,29 @@ def closures_by_year(establishments: DataFrame) -> DataFrame:
             .select(year.alias("ano"))
             .where(F.col("ano").isNotNull())
             .groupBy("ano").agg(_rows().alias("total")))
+
+
+def dashboard_summary(companies: DataFrame, establishments: DataFrame) -> DataFrame:
+    """``(figure, uf, total)``: the dashboard's totals and state counts from one scan.
+
+    One ``rollup`` over the state gives every per-state count and the grand
+    totals in a single partial aggregation; each result row is then exploded
+    into its figures, so the establishments are read once instead of once per
+    figure.  Figures: ``companies``, ``establishments`` and ``active`` (``uf``
+    null), and ``state`` per state that is neither null nor empty.
+    """
+    active = F.col("situacao_cadastral") == ACTIVE_STATUS
+    cells = establishments.rollup("uf").agg(
+        _rows().alias("n"), F.count_if(active).alias("a"), F.grouping_id().alias("g"))
+    no_state = F.lit(None).cast("string")
+
+    def fig(name, uf, total):
+        return F.struct(F.lit(name).alias("figure"), uf.alias("uf"), total.alias("total"))
+
+    figures = (F.when(F.col("g") == 1, F.array(fig("establishments", no_state, F.col("n")),
+                                               fig("active", no_state, F.col("a"))))
+               .when(state_present(), F.array(fig("state", F.col("uf"), F.col("n")))))
+    est = cells.select(F.explode(figures).alias("f")).select("f.*")
+    comp = companies.agg(_rows().alias("total")).select(
+        F.lit("companies").alias("figure"), no_state.alias("uf"), "total")
+    return comp.unionByName(est).select("figure", "uf", F.col("total").cast("long").alias("total"))
