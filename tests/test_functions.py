@@ -109,3 +109,10 @@ def test_labels(spark):
 ])
 def test_check_digits(spark, basico, ordem, expected):
     assert one(spark, expected_check_digits("c0", "c1"), basico, ordem) == expected
+
+
+@pytest.mark.parametrize("raw,expected", [
+    ("1000,50", None), ("1500.5", 1500.5), (" 15000 ", 15000.0), ("n/d", None), ("1.000,50", None),
+])
+def test_parse_capital_plain_cast(spark, raw, expected):
+    assert one(spark, parse_capital("c0", decimal_comma=False), raw) == expected
