@@ -26,10 +26,10 @@ def _batch_dir(root: str, batch_id: int) -> str:
 
 
 def start_archive_ingest(archives: DataFrame, out_dir: str, checkpoint_dir: str,
-                         by_reference: bool = False) -> StreamingQuery:
+                         read_by_path: bool = False) -> StreamingQuery:
     """Start loading archives as they arrive into ``out_dir/<table>``.
 
-    ``archives`` streams ``(path, content)``; with ``by_reference`` the
+    ``archives`` streams ``(path, content)``; with ``read_by_path`` the
     content is null and each batch's archives are opened from storage by
     path, one task per archive.
     """
@@ -37,7 +37,7 @@ def start_archive_ingest(archives: DataFrame, out_dir: str, checkpoint_dir: str,
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         staged_dir = _batch_dir(os.path.join(out_dir, STAGING), batch_id)
-        if by_reference:
+        if read_by_path:
             batch = by_path(batch)
         parsed_records(batch).write.mode("overwrite").partitionBy("table_name").parquet(staged_dir)
         staged = spark.read.parquet(staged_dir)
@@ -67,8 +67,8 @@ def ingest_report(spark, out_dir: str) -> DataFrame:
 
 
 def run_archive_ingest(archives: DataFrame, out_dir: str, checkpoint_dir: str,
-                       by_reference: bool = False) -> DataFrame:
+                       read_by_path: bool = False) -> DataFrame:
     """Load everything that has arrived, then return the load report."""
-    start_archive_ingest(archives, out_dir, checkpoint_dir, by_reference).awaitTermination()
+    start_archive_ingest(archives, out_dir, checkpoint_dir, read_by_path).awaitTermination()
     return ingest_report(archives.sparkSession, out_dir).select(
         "table_name", F.col("files").cast("long"), F.col("rows").cast("long"))

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what the SQL returns under DuckDB."""
+"""Every job with an SQL statement returns exactly what the statement returns under DuckDB."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from registry_engine import jobs
-from registry_engine.reference_sql import reference_sql, reference_sql_names
+from registry_engine.sql_statements import job_sql, job_sql_names
 from tests.conftest import duck
 
 
@@ -25,14 +25,14 @@ def _bag(rows):
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-@pytest.mark.parametrize("name", reference_sql_names())
-def test_job_matches_reference_sql(spark, request, folder, name):
+@pytest.mark.parametrize("name", job_sql_names())
+def test_job_matches_its_sql(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
     got = getattr(jobs, name)(spark, data_dir).collect()
-    want = duck(data_dir).execute(reference_sql(name)).fetchall()
+    want = duck(data_dir).execute(job_sql(name)).fetchall()
     assert _bag(got) == _bag(want)
 
 
-def test_every_reference_sql_has_a_job():
-    for name in reference_sql_names():
+def test_every_statement_has_a_job():
+    for name in job_sql_names():
         assert callable(getattr(jobs, name))

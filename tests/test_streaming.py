@@ -86,10 +86,10 @@ def test_archive_ingest_survives_restart(spark, small_dir, tmp_path):
     hold = tmp_path / "hold"
     shutil.move(str(landing / "batch1"), str(hold))
     archive_ingest.run_archive_ingest(stream_sources.archive_stream(spark, str(landing), 3), out,
-                                      ckpt, by_reference=True)
+                                      ckpt, read_by_path=True)
     shutil.move(str(hold), str(landing / "batch1"))
     report = archive_ingest.run_archive_ingest(
-        stream_sources.archive_stream(spark, str(landing), 3), out, ckpt, by_reference=True)
+        stream_sources.archive_stream(spark, str(landing), 3), out, ckpt, read_by_path=True)
     got = {r.table_name: (r.files, r.rows) for r in report.collect()}
     want = {r.table_name: (r.files, r.rows) for r in jobs.ingest_snapshot(spark, small_dir).collect()}
     assert got == want
