@@ -20,3 +20,9 @@ def parse_capital(c: Column | str, decimal_comma: bool = True) -> Column:
     if not decimal_comma:
         return v.try_cast("double")
     return F.when(v.rlike(_PLAIN_NUMBER), F.translate(v, ",", ".").try_cast("double"))
+
+
+def capital_decimal(c: Column | str) -> Column:
+    """Parsable capital as an exact ``DECIMAL(38,10)``; null if unparsable or too large."""
+    v = F.trim(F.col(c) if isinstance(c, str) else c)
+    return F.when(v.rlike(_PLAIN_NUMBER), F.translate(v, ",", ".").try_cast("decimal(38,10)"))

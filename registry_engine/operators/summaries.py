@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registry_engine.functions import parse_capital
+from registry_engine.functions.numbers import capital_decimal
 from registry_engine.plans.dashboard import state_present
 
 QUANTILES = (0.5, 0.9, 0.99)
@@ -22,16 +23,26 @@ DISTINCT_RSD = 0.01
 
 
 def capital_by_size_band(companies: DataFrame) -> DataFrame:
-    """Per size band over distinct company rows: companies, with_capital, total and mean."""
+    """Per size band over distinct company rows: companies, with_capital, total and mean.
+
+    The total is summed exactly as a decimal and converted to a double once,
+    so it does not depend on the order partitions are combined in; values too
+    large for the decimal are added as doubles.
+    """
     cap = parse_capital("capital_social")
-    return (companies.distinct()
-            .groupBy("porte_empresa")
-            .agg(F.count(F.lit(1)).alias("companies"),
-                 F.count(cap).alias("with_capital"),
-                 F.sum(cap).alias("total_capital"))
-            .withColumn("mean_capital",
-                        F.when(F.col("with_capital") > 0,
-                               F.col("total_capital") / F.col("with_capital"))))
+    exact = capital_decimal("capital_social")
+    rows = companies.distinct().select("porte_empresa", cap.alias("_cap"), exact.alias("_dec"))
+    sums = rows.groupBy("porte_empresa").agg(
+        F.count(F.lit(1)).alias("companies"),
+        F.count("_cap").alias("with_capital"),
+        F.sum("_dec").alias("_exact"),
+        F.sum(F.when(F.col("_dec").isNull(), F.col("_cap"))).alias("_rest"))
+    total = (F.coalesce(F.col("_exact").cast("double"), F.lit(0.0))
+             + F.coalesce(F.col("_rest"), F.lit(0.0)))
+    return sums.select(
+        "porte_empresa", "companies", "with_capital",
+        F.when(F.col("with_capital") > 0, total).alias("total_capital"),
+        F.when(F.col("with_capital") > 0, total / F.col("with_capital")).alias("mean_capital"))
 
 
 def capital_quantiles(companies: DataFrame, quantiles: tuple[float, ...] = QUANTILES,
