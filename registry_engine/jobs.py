@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from registry_engine.operators import dimensions, graph, quality, summaries
 from registry_engine.operators.filters import LeadCriteria, SearchCriteria
@@ -422,3 +423,27 @@ def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's totals and per-state counts, reading the establishments once."""
     snap = Snapshot(spark, data_dir)
     return dashboard.dashboard_summary(snap.empresas, snap.estabelecimentos)
+
+
+def search_by_activity_and_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search: the three commonest activities, size band 03, active, up to 1,000 rows."""
+    snap = Snapshot(spark, data_dir)
+    criteria = SearchCriteria(activities=lead_activities(snap), size="03", status="02",
+                              limit=1000)
+    return search_plans.search_companies(snap.empresas, snap.estabelecimentos, criteria)
+
+
+def lead_list_by_municipality_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default lead list restricted to municipalities chosen by their choice-list labels.
+
+    The labels of the two busiest municipality codes are chosen, as a user
+    picks them in the form, and turned back into codes through the label list.
+    """
+    snap = Snapshot(spark, data_dir)
+    labels = dimensions.municipality_labels(snap.municipios)
+    busiest = commonest_values(snap.estabelecimentos, "municipio", 2)
+    chosen = [r.label for r in labels.where(F.col("codigo").isin(busiest)).select("label").collect()]
+    codes = tuple(r.codigo for r in dimensions.label_to_code_map(labels)
+                  .where(F.col("label").isin(chosen)).select("codigo").distinct().collect())
+    criteria = default_lead_criteria(snap, municipalities=codes)
+    return lead_plans.lead_list(snap.empresas, snap.estabelecimentos, snap.municipios, criteria)
