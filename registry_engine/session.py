@@ -25,20 +25,38 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None where the session has no local handle to it."""
+    try:
+        return spark.sparkContext
+    except Exception:  # remote sessions expose no SparkContext
+        return None
+
+
+def _is_local(spark: SparkSession) -> bool:
+    sc = _context(spark)
+    master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+    return master.startswith("local")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, set for local sessions that lack one."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = _context(spark)
+    current = (sc.getCheckpointDir() if sc is not None else None) or spark.conf.get(
+        "spark.checkpoint.dir", None)
     if current:
-        if sc.getCheckpointDir() is None:
+        if sc is not None and sc.getCheckpointDir() is None:
             sc.setCheckpointDir(current)
         return current.removeprefix("file:")
-    if not sc.master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder on shared storage for this job")
     local = tempfile.mkdtemp(prefix="registry-run-")
-    sc.setCheckpointDir(local)
-    return sc.getCheckpointDir().removeprefix("file:")
+    if sc is not None:
+        sc.setCheckpointDir(local)
+        return sc.getCheckpointDir().removeprefix("file:")
+    spark.conf.set("spark.checkpoint.dir", local)
+    return local
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
