@@ -55,16 +55,21 @@ def _lead_rows(companies: DataFrame, establishments: DataFrame,
     )
 
 
-def add_municipality_names(leads: DataFrame, municipios: DataFrame) -> DataFrame:
+def add_municipality_names(leads: DataFrame, municipios: DataFrame,
+                           check_broadcast: bool = False) -> DataFrame:
     """Left-join ``municipio_nome`` from every municipality row whose trimmed code matches.
 
     Repeated codes in the municipality table repeat the lead, as a plain
-    lookup join does; a code with no match gives null.
+    lookup join does; a code with no match gives null.  After a cut both
+    sides are small and the planner's own size estimate picks the join; with
+    ``check_broadcast`` (an uncut, large lead side) the municipality table is
+    broadcast after its row count is checked.
     """
     names = municipios.select(F.trim(F.col("codigo").cast("string")).alias("_mun_code"),
                               F.trim("descricao").alias("municipio_nome"))
-    joined = leads.join(bounded_broadcast(names),
-                        F.col("municipio_codigo") == F.col("_mun_code"), "left")
+    if check_broadcast:
+        names = bounded_broadcast(names)
+    joined = leads.join(names, F.col("municipio_codigo") == F.col("_mun_code"), "left")
     return joined.drop("_mun_code")
 
 
@@ -72,7 +77,8 @@ def lead_list_with_keys(companies: DataFrame, establishments: DataFrame,
                         municipios: DataFrame, criteria: LeadCriteria) -> DataFrame:
     """The enriched lead list with hidden ID sort keys (``_k_*``) kept."""
     rows = _lead_rows(companies, establishments, criteria)
-    return add_municipality_names(rows, municipios).select(*LEAD_COLUMNS, *_SORT_KEYS)
+    uncut = criteria.limit is None
+    return add_municipality_names(rows, municipios, uncut).select(*LEAD_COLUMNS, *_SORT_KEYS)
 
 
 def lead_list(companies: DataFrame, establishments: DataFrame, municipios: DataFrame,

@@ -22,7 +22,8 @@ def start_lead_feed(establishments: DataFrame, companies: DataFrame, municipios:
                     ) -> StreamingQuery:
     """Start appending matching leads (no row cut) to the table at ``table_dir``."""
     uncut = replace(criteria, limit=None)
-    leads = add_municipality_names(_lead_rows(companies, establishments, uncut), municipios)
+    leads = add_municipality_names(_lead_rows(companies, establishments, uncut), municipios,
+                                   check_broadcast=True)
     return (leads.select(*LEAD_COLUMNS).writeStream.format("parquet")
             .outputMode("append")
             .option("checkpointLocation", checkpoint_dir)
