@@ -57,6 +57,8 @@ def lead_activities(snap: Snapshot) -> tuple[str, ...]:
 
 
 def default_lead_criteria(snap: Snapshot, **changes) -> LeadCriteria:
+    """The lead form's defaults (commonest activities, SP/RJ/MG, sizes 01 and 03, active,
+    5,000 rows), with ``changes`` applied."""
     base = dict(activities=lead_activities(snap), states=LEAD_STATES, sizes=LEAD_SIZES,
                 active_only=True, limit=5000)
     base.update(changes)
@@ -124,168 +126,203 @@ def lead_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 # Dashboard ------------------------------------------------------------------
 
 def dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company rows, establishment rows and active establishment rows."""
     snap = Snapshot(spark, data_dir)
     return dashboard.dashboard_totals(snap.empresas, snap.estabelecimentos)
 
 
 def establishments_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Establishment rows per state (null and empty states left out), any status."""
     return dashboard.establishments_by_state(Snapshot(spark, data_dir).estabelecimentos)
 
 
 def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten states with most establishments, ties by state."""
     return dashboard.top_states(Snapshot(spark, data_dir).estabelecimentos)
 
 
 def establishments_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Establishment rows per primary-activity description; unknown codes drop out."""
     snap = Snapshot(spark, data_dir)
     return dashboard.establishments_by_activity(snap.estabelecimentos, snap.cnaes)
 
 
 def top_activities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten activity descriptions with most establishments, ties by description."""
     snap = Snapshot(spark, data_dir)
     return dashboard.top_activities(snap.estabelecimentos, snap.cnaes)
 
 
 def openings_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Establishments per valid opening year from 2000 on."""
     return dashboard.openings_by_year(Snapshot(spark, data_dir).estabelecimentos)
 
 
 def openings_by_year_and_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid openings from 2000 on per year and state."""
     return dashboard.openings_by_year_and_state(Snapshot(spark, data_dir).estabelecimentos)
 
 
 def closures_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed establishments (status 08) per year of their status date."""
     return dashboard.closures_by_year(Snapshot(spark, data_dir).estabelecimentos)
 
 
 # Breakdowns -----------------------------------------------------------------
 
 def establishments_by_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Establishment rows per stored municipality code, with the municipality name."""
     snap = Snapshot(spark, data_dir)
     return breakdowns.establishments_by_municipality(snap.estabelecimentos, snap.municipios)
 
 
 def establishments_by_state_and_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Establishment rows per state and registration status."""
     return breakdowns.establishments_by_state_and_status(
         Snapshot(spark, data_dir).estabelecimentos)
 
 
 def establishments_by_activity_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Establishment rows per primary-activity code, unknown codes kept, with descriptions."""
     snap = Snapshot(spark, data_dir)
     return breakdowns.establishments_by_activity_code(snap.estabelecimentos, snap.cnaes)
 
 
 def active_by_size_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active company-establishment rows per company size band."""
     snap = Snapshot(spark, data_dir)
     return breakdowns.active_by_size_band(snap.empresas, snap.estabelecimentos)
 
 
 def status_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Establishment rows per status and status reason, with the reason's description."""
     snap = Snapshot(spark, data_dir)
     return breakdowns.status_reasons(snap.estabelecimentos, snap.motivos)
 
 
 def foreign_establishments_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Establishments abroad per country code, with the country's name."""
     snap = Snapshot(spark, data_dir)
     return breakdowns.foreign_establishments_by_country(snap.estabelecimentos, snap.paises)
 
 
 def companies_by_legal_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct company rows per legal form, with the form's description."""
     snap = Snapshot(spark, data_dir)
     return breakdowns.companies_by_legal_form(snap.empresas, snap.naturezas)
 
 
 def partner_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partner rows per partner role, with the role's description."""
     snap = Snapshot(spark, data_dir)
     return breakdowns.partner_roles(snap.socios, snap.qualificacoes)
 
 
 def partners_per_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partners per company, split into legal entities, persons and foreigners."""
     return breakdowns.partners_per_company(Snapshot(spark, data_dir).socios)
 
 
 def secondary_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Establishments listing each secondary activity code (once per row)."""
     snap = Snapshot(spark, data_dir)
     return breakdowns.secondary_activity_counts(snap.estabelecimentos, snap.cnaes)
 
 
 def simples_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies in the simplified and micro-entrepreneur regimes per head-office state."""
     snap = Snapshot(spark, data_dir)
     return breakdowns.simples_by_state(snap.estabelecimentos, snap.simples)
 
 
 def largest_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred company roots with most establishments, with name and active count."""
     snap = Snapshot(spark, data_dir)
     return breakdowns.largest_networks(snap.empresas, snap.estabelecimentos, 100)
 
 
 def capital_by_size_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company count, parsable-capital count, total and mean capital per size band."""
     return summaries.capital_by_size_band(Snapshot(spark, data_dir).empresas)
 
 
 def approx_capital_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of parsable capital per size band."""
     return summaries.capital_quantiles(Snapshot(spark, data_dir).empresas)
 
 
 def approx_distinct_companies_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct company roots per state."""
     return summaries.approx_distinct_companies_by_state(Snapshot(spark, data_dir).estabelecimentos)
 
 
 def approx_activity_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Primary activities holding at least one percent of establishments, with shares."""
     return summaries.activity_heavy_hitters(Snapshot(spark, data_dir).estabelecimentos)
 
 
 # Choice lists ---------------------------------------------------------------
 
 def activity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The activity choice list: ``code - description`` labels."""
     return dimensions.activity_labels(Snapshot(spark, data_dir).cnaes)
 
 
 def municipality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The municipality choice list with trimmed codes and labels."""
     return dimensions.municipality_labels(Snapshot(spark, data_dir).municipios)
 
 
 # Data quality ---------------------------------------------------------------
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct rows and surplus copies of the four large tables."""
     snap = Snapshot(spark, data_dir)
     return quality.duplicate_rows({t: getattr(snap, t) for t in LARGE_TABLES})
 
 
 def conflicting_establishment_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Establishment IDs carried by two or more different rows."""
     return quality.conflicting_versions(Snapshot(spark, data_dir).estabelecimentos)
 
 
 def invalid_check_digits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Establishment IDs whose check digits disagree with the modulus-11 rule."""
     return quality.invalid_check_digits(Snapshot(spark, data_dir).estabelecimentos)
 
 
 def orphan_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Establishment IDs whose company root is in no company row."""
     snap = Snapshot(spark, data_dir)
     return quality.orphan_establishments(snap.empresas, snap.estabelecimentos)
 
 
 def companies_without_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company roots that no establishment carries."""
     snap = Snapshot(spark, data_dir)
     return quality.companies_without_establishments(snap.empresas, snap.estabelecimentos)
 
 
 def unknown_activity_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Primary-activity codes missing from the activity table, with their row counts."""
     snap = Snapshot(spark, data_dir)
     return quality.unknown_codes(snap.estabelecimentos, "cnae_fiscal_principal", snap.cnaes)
 
 
 def unknown_municipality_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Municipality codes missing from the municipality table, with their row counts."""
     snap = Snapshot(spark, data_dir)
     return quality.unknown_codes(snap.estabelecimentos, "municipio", snap.municipios,
                                  trim_codes=True)
 
 
 def capital_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored capital texts that are not plain numbers, with their row counts."""
     return quality.capital_parse_failures(Snapshot(spark, data_dir).empresas)
 
 
 def unparsable_opening_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored opening dates that are not valid dates, with their row counts."""
     return quality.unparsable_opening_dates(Snapshot(spark, data_dir).estabelecimentos)
 
 
@@ -305,6 +342,7 @@ def company_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corporate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies linked through company partners, grouped into connected components."""
     shared_dir(spark)
     snap = Snapshot(spark, data_dir)
     return graph.corporate_groups(snap.empresas, snap.socios)
@@ -313,10 +351,12 @@ def corporate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 # Archives and ingest ----------------------------------------------------------
 
 def unpack_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member of every archive, and every unreadable archive with its error."""
     return archives_src.unpack_archives(Snapshot(spark, data_dir).archives)
 
 
 def route_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every readable archive member with the layout its file name routes it to."""
     return archives_src.route_members(Snapshot(spark, data_dir).archives)
 
 
@@ -326,22 +366,27 @@ def _parse_layout(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def parse_empresas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The company records of all archives, as text columns in layout order."""
     return _parse_layout(spark, data_dir, "empresas")
 
 
 def parse_estabelecimentos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The establishment records of all archives, as text columns in layout order."""
     return _parse_layout(spark, data_dir, "estabelecimentos")
 
 
 def parse_socios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partner records of all archives, as text columns in layout order."""
     return _parse_layout(spark, data_dir, "socios")
 
 
 def parse_simples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tax-regime records of all archives, as text columns in layout order."""
     return _parse_layout(spark, data_dir, "simples")
 
 
 def parse_code_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the six code layouts as ``(table_name, codigo, descricao)``."""
     records = archives_src.parsed_records(Snapshot(spark, data_dir).archives, CODE_TABLES)
     return archives_src.code_table_rows(records)
 
@@ -361,14 +406,17 @@ def ingest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 # Download site --------------------------------------------------------------
 
 def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every anchor's ``href`` on the download site's index pages, repeats kept."""
     return links_src.page_links(Snapshot(spark, data_dir).index_pages)
 
 
 def file_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index-page links that can name files, resolved against their page address."""
     return links_src.file_links(Snapshot(spark, data_dir).index_pages)
 
 
 def fetch_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linked archive files not yet held, judged by file name."""
     snap = Snapshot(spark, data_dir)
     return links_src.fetch_manifest(snap.index_pages, snap.archives)
 

@@ -10,7 +10,6 @@ table for downstream use.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from registry_engine.functions import full_id, parse_capital, parse_registry_date
 from registry_engine.operators.dimensions import add_description

@@ -8,7 +8,6 @@ so a replayed batch rewrites the same result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from registry_engine.plans.dashboard import establishments_by_state

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from registry_engine.operators import dimensions, graph, quality
 from registry_engine.operators.filters import LeadCriteria
