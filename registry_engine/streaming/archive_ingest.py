@@ -2,7 +2,8 @@
 
 Every micro-batch of archives is parsed on the executors and its records are
 written below ``batch_id=<n>`` folders of the staging area and of each of the
-ten tables.  The write of a batch replaces that batch's folders, so a batch
+ten tables; archives that cannot be read are skipped and listed in
+``_unreadable``.  The write of a batch replaces that batch's folders, so a batch
 replayed after a failure lands once; the stream's checkpoint records which
 archives were taken, so a restart neither repeats nor skips any.
 """
@@ -16,9 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from registry_engine.schemas import LAYOUTS, REGISTRY_TABLES
-from registry_engine.sources.archives import by_path, layout_rows, load_report, parsed_records
+from registry_engine.sources.archives import (
+    by_path,
+    layout_rows,
+    load_report,
+    parsed_records,
+    unreadable,
+)
 
 STAGING = "_records"
+UNREADABLE = "_unreadable"
 
 
 def _batch_dir(root: str, batch_id: int) -> str:
@@ -44,6 +52,8 @@ def start_archive_ingest(archives: DataFrame, out_dir: str, checkpoint_dir: str,
         for table in REGISTRY_TABLES:
             target = _batch_dir(os.path.join(out_dir, table), batch_id)
             layout_rows(staged, table).write.mode("overwrite").parquet(target)
+        skipped = _batch_dir(os.path.join(out_dir, UNREADABLE), batch_id)
+        unreadable(staged).write.mode("overwrite").parquet(skipped)
 
     return (archives.select("path", "content").writeStream
             .option("checkpointLocation", checkpoint_dir)

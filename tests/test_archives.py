@@ -136,6 +136,9 @@ def test_ingest_writes_tables_and_reruns_the_same(spark, archives, tmp_path):
     assert spark.read.parquet(os.path.join(out, "empresas")).count() == 6
     assert spark.read.parquet(os.path.join(out, "estabelecimentos")).count() == 0
     assert spark.read.parquet(os.path.join(out, "_malformed")).count() == 4
+    skipped = sorted((r.archive, r.member) for r in
+                     spark.read.parquet(os.path.join(out, "_unreadable")).collect())
+    assert skipped == [("m/Broken.zip", None), ("m/Vazio.zip", None)]
     again = {r.table_name: (r.files, r.rows) for r in ingest_snapshot(archives, out).collect()}
     assert again == first
     assert spark.read.parquet(os.path.join(out, "cnaes")).count() == 9
