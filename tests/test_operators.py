@@ -136,3 +136,43 @@ def test_results_do_not_depend_on_partitions(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_names_after_cut_repeat_leads(spark):
+    from pyspark.sql import functions as F
+
+    from registry_engine.schemas import LAYOUTS
+    est_cols = LAYOUTS["estabelecimentos"]
+    rows = []
+    for i in range(5):
+        r = {c: None for c in est_cols}
+        r.update(cnpj_basico=f"{i:08d}", cnpj_ordem="0001", cnpj_dv="00", situacao_cadastral="02",
+                 cnae_fiscal_principal="0111301", uf="SP", municipio="0001" if i < 3 else "0002")
+        rows.append(tuple(r[c] for c in est_cols))
+    est = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in est_cols))
+    emp = spark.createDataFrame([(f"{i:08d}", "X", "01", "0,00") for i in range(5)],
+                                "cnpj_basico string, razao_social string, porte_empresa string, capital_social string")
+    # Made-up municipality table with one code carried twice (once with blanks).
+    mun = spark.createDataFrame([("0001", "A"), (" 0001 ", "B"), ("0002", "C")],
+                                "codigo string, descricao string")
+    leads = lead_list(emp, est, mun, LeadCriteria(activities=("0111301",), limit=2))
+    got = sorted((r.cnpj_completo, r.municipio_nome) for r in leads.collect())
+    # The cut keeps two establishments; the repeated code then repeats each of them.
+    assert got == [("00000000000100", "A"), ("00000000000100", "B"),
+                   ("00000001000100", "A"), ("00000001000100", "B")]
+    assert leads.select(F.countDistinct("cnpj_completo")).first()[0] == 2
+
+
+@pytest.mark.parametrize("name", ["lead_list", "latest_establishments", "corporate_groups",
+                                  "dashboard_summary", "secondary_activity_counts"])
+def test_jobs_do_not_depend_on_partitions(spark, small_dir, name):
+    from registry_engine import jobs
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = sorted(map(repr, getattr(jobs, name)(spark, small_dir).collect()))
+        spark.conf.set("spark.sql.shuffle.partitions", "7")
+        many = sorted(map(repr, getattr(jobs, name)(spark, small_dir).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one == many
