@@ -74,3 +74,29 @@ def test_snapshot_links(spark, small_dir):
             .select("path").collect()}
     assert names and not names & held
     assert manifest.count() == manifest.select("file_url").distinct().count()
+
+
+def _regex_links(rows):
+    """An independent extraction: comments removed, any-case tags, three quoting styles."""
+    import html
+    import re
+    from collections import Counter
+    found = Counter()
+    for page_url, doc in rows:
+        doc = re.sub(r"<!--.*?-->", "", doc, flags=re.S)
+        for tag in re.findall(r"<a\b([^>]*)>", doc, flags=re.I):
+            m = re.search(r"""(?:^|\s)href\s*(?:=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""",
+                          tag, flags=re.I)
+            if m:
+                v = next((g for g in m.groups() if g is not None), "")
+                found[(page_url, html.unescape(v))] += 1
+    return found
+
+
+def test_page_links_match_independent_extraction(spark, small_dir):
+    from collections import Counter
+
+    from registry_engine import jobs
+    pages = jobs.Snapshot(spark, small_dir).index_pages.select("page_url", "html").collect()
+    got = Counter((r.page_url, r.href) for r in jobs.page_links(spark, small_dir).collect())
+    assert got == _regex_links([(p.page_url, p.html) for p in pages])
