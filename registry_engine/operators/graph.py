@@ -1,55 +1,99 @@
 """Connected components over company links, as iterated DataFrame joins.
 
-Labels start as each node's own key and repeatedly take the smallest label
-among a node's neighbours, then jump to their label's label (pointer jumping),
-which roughly halves the distance to the component minimum on every round.
-Each round is a join and a grouped ``min`` -- partial aggregation handles hub
-nodes -- and the labels are checkpointed to the shared folder so the lineage
-stays one round deep and a lost executor only repeats the current round.
+The alternating Large-Star / Small-Star algorithm (Kiveris, Lattanzi,
+Mirrokni, Rastogi and Vassilvitskii, "Connected Components in MapReduce and
+Beyond", 2014) rewires the edge set until every component is a star around
+its smallest node; it needs O(log^2 n) rounds even on long chains.  Each
+step is a grouped ``min``, a join and a ``distinct`` -- hub nodes are split
+by partial aggregation and adaptive skew joins -- and every round's edges are
+written to the shared folder and read back, so lineage and plans stay one
+round deep and a lost executor repeats at most the current round.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 64
+from registry_engine.session import fresh_dir
+
+MAX_ROUNDS = 100
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    """Directed pairs ``(u, v)`` for both directions of every undirected edge."""
+    return (edges.select(F.col("x").alias("u"), F.col("y").alias("v"))
+            .unionByName(edges.select(F.col("y").alias("u"), F.col("x").alias("v"))))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every strictly larger neighbour of a node to the smallest node of its neighbourhood."""
+    pairs = _both_ways(edges)
+    m = pairs.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    return (pairs.join(m, "u").where(F.col("v") > F.col("u"))
+            .select(F.col("v").alias("x"), F.col("m").alias("y"))
+            .where(F.col("x") != F.col("y")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    pairs = _both_ways(edges).where(F.col("v") < F.col("u"))
+    m = pairs.groupBy("u").agg(F.min("v").alias("m"))
+    to_min = pairs.join(m, "u").select(F.col("v").alias("x"), F.col("m").alias("y"))
+    self_to_min = m.select(F.col("u").alias("x"), F.col("m").alias("y"))
+    return (to_min.unionByName(self_to_min)
+            .where(F.col("x") != F.col("y")).distinct())
+
+
+def _normalised(edges: DataFrame) -> DataFrame:
+    """Undirected edges as ``(x, y)`` with ``x > y``, once each, no self loops."""
+    return (edges.select(F.greatest("x", "y").alias("x"), F.least("x", "y").alias("y"))
+            .where(F.col("x") != F.col("y")).distinct())
+
+
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Whether normalised edges form stars around their smallest nodes (the final state).
+
+    True when no smaller endpoint is also a larger endpoint and every larger
+    endpoint has exactly one edge; then each star is one component.
+    """
+    repeated = (edges.groupBy("x").agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") > 1).select("x"))
+    chained = (edges.select(F.col("y").alias("x")).distinct()
+               .join(edges.select("x"), "x", "left_semi"))
+    return repeated.unionByName(chained).limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+                         max_rounds: int = MAX_ROUNDS, work_dir: str | None = None
+                         ) -> DataFrame:
     """``(node, component)``: each node of ``edges`` with the smallest node of its component.
 
     Edges are undirected; only nodes that appear in an edge are returned.
-    Raises if the labels do not settle within ``max_rounds`` rounds.
+    Rounds are written below ``work_dir`` (a fresh folder in the shared
+    checkpoint folder by default).  Raises if the edges do not settle within
+    ``max_rounds`` rounds.
     """
-    both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-            .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-            .where(F.col("a") != F.col("b"))
-            .distinct())
-    both = both.checkpoint()
-    labels = (both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label"))
-              .withColumnRenamed("a", "node"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        # Smallest label among each node and its neighbours.
-        from_neighbours = (both.join(labels.withColumnRenamed("node", "b"), "b")
-                           .groupBy("a").agg(F.min("label").alias("nlabel"))
-                           .withColumnRenamed("a", "node"))
-        merged = (labels.join(from_neighbours, "node", "left")
-                  .select("node", F.least("label", F.coalesce("nlabel", "label")).alias("label")))
-        # Pointer jumping: follow the label to its own label.
-        jumped = (merged.alias("m")
-                  .join(merged.alias("p"), F.col("m.label") == F.col("p.node"), "left")
-                  .select(F.col("m.node").alias("node"),
-                          F.least(F.col("m.label"), F.coalesce(F.col("p.label"), F.col("m.label")))
-                          .alias("label")))
-        jumped = jumped.checkpoint()
-        changed = (jumped.alias("n").join(labels.alias("o"), "node")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
+    spark = edges.sparkSession
+    root = work_dir or fresh_dir(spark, "components")
+
+    def save(df: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(root, name)
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    current = save(_normalised(edges.select(F.col(src).alias("x"), F.col(dst).alias("y"))),
+                   "round-0")
+    for r in range(1, max_rounds + 2):
+        if _is_star_forest(current):
+            centers = current.select(F.col("y").alias("node"), F.col("y").alias("component"))
+            leaves = current.select(F.col("x").alias("node"), F.col("y").alias("component"))
+            return leaves.unionByName(centers.distinct())
+        if r > max_rounds:
+            break
+        current = save(_normalised(_small_star(_large_star(current))), f"round-{r}")
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
