@@ -50,3 +50,14 @@ def test_profile_broadcasts_code_tables(spark, small_dir):
 def test_dashboard_totals_has_no_cross_join(spark, small_dir):
     text = plan_text(jobs.dashboard_totals(spark, small_dir))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_dashboard_summary_scans_establishments_once(spark, small_dir):
+    text = plan_text(jobs.dashboard_summary(spark, small_dir))
+    assert text.count("estabelecimentos.parquet") == 1
+    assert "Expand" in text
+
+
+def test_largest_networks_reads_names_through_pushed_filter(spark, small_dir):
+    text = plan_text(jobs.largest_networks(spark, small_dir))
+    assert "PushedFilters: [In(cnpj_basico, [" in text
