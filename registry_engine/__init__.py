@@ -13,6 +13,10 @@ Modules:
 * ``plans`` -- end-to-end jobs over DataFrames.
 * ``streaming`` -- incremental ingest, counts and lead feeds.
 * ``jobs`` -- every job as a function of ``(spark, data_dir)``.
+* ``sql_statements`` -- the SQL statement of what each stateable job returns.
+
+``python -m registry_engine --list`` lists the jobs; ``python -m
+registry_engine JOB DATA_DIR`` runs one.
 """
 
 __version__ = "0.1.0"
