@@ -206,3 +206,24 @@ def test_ingest_folder_by_path(spark, tmp_path):
     report = {r.table_name: (r.files, r.rows)
               for r in ingest_folder(spark, str(folder), str(tmp_path / "out")).collect()}
     assert report == {"cnaes": (1, 9), "empresas": (2, 4)}
+
+
+def test_extracted_files_splittable_read(spark, tmp_path):
+    from registry_engine.sources.csv_files import read_layout_csv
+    # Made-up company rows without quoted line breaks, repeated to span several splits.
+    body = ('"00000001";"EMPRESA A";"2062";"49";"1000,00";"01";""\r\n'
+            '"00000002";"EMPRESA;B";"2062";"49";"n/d";"03"\n'
+            '"00000003";"LONGA";"2062";"49";"1";"01";"";"EXTRA"\n') * 2000
+    path = tmp_path / "big.EMPRECSV"
+    path.write_bytes(body.encode("latin-1"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        split = read_layout_csv(spark, str(path), "empresas", multiline=False)
+        whole = read_layout_csv(spark, str(path), "empresas", multiline=True)
+        assert split.rdd.getNumPartitions() > 1
+        a = sorted(tuple(r) for r in split.collect())
+        b = sorted(tuple(r) for r in whole.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert a == b and len(a) == 4000
+    assert ("00000002", "EMPRESA;B", "2062", "49", "n/d", "03", None) in a
