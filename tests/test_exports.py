@@ -73,3 +73,12 @@ def test_lead_exports(spark, small_dir):
     leads = jobs.lead_list(spark, small_dir).count()
     assert jobs.export_csv(spark, small_dir).first().rows == leads
     assert sum(r.rows for r in jobs.export_xlsx(spark, small_dir).collect()) == leads
+
+
+def test_xlsx_escapes_characters_xml_cannot_hold(spark, tmp_path):
+    # Made-up value with a control character and markup characters.
+    df = spark.createDataFrame([("001", "a\x01b<c>&d")], "code string, a string")
+    out = str(tmp_path / "xlsx")
+    book = exports.export_xlsx(df, out).first()
+    _, rows = _sheet_rows(os.path.join(out, "workbooks", book.workbook))
+    assert rows[1] == {"A": "001", "B": "a_x0001_b<c>&d"}
