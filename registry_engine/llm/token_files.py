@@ -251,7 +251,9 @@ def read_documents(manifest: DataFrame, folder: str) -> DataFrame:
             for part, first in zip(batch.column("part").to_pylist(), batch.column("before").to_pylist()):
                 yield from part_documents(folder, part, first)
 
-    return (parts.select("part", "before").repartition(F.col("part"))
+    # A fixed number of partitions: rows this small would all go to one task otherwise.
+    tasks = int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (parts.select("part", "before").repartition(tasks, "part")
             .mapInArrow(rows, "doc_id long, start long, n_tokens long, ids_crc32 long"))
 
 
