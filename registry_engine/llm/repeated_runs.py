@@ -28,66 +28,87 @@ from registry_engine.session import fresh_dir, read_table
 
 RUN_WORDS = 20
 WINDOW_WORDS = 8
+BROADCAST_CUTS = 2_000_000      # deletions (32 bytes each) sent to every executor, at most
+_CUT = "\x01"                   # put after every unit before the text is split there
 _AFTER_UNIT = r"(?<=\n)|(?<=[.!?] )"
 
 
 def units(text: Column) -> Column:
     """The text's units, which keep their blanks and line ends: joined they are the text."""
-    return F.split(text, _AFTER_UNIT)
+    marked = text
+    for end in ("\n", ". ", "! ", "? "):
+        marked = F.replace(marked, F.lit(end), F.lit(end + _CUT))
+    # Splitting at one character is several times faster than at a pattern.
+    return F.when(F.contains(text, F.lit(_CUT)), F.split(text, _AFTER_UNIT)).otherwise(F.split(marked, _CUT))
 
 
 def _runs(docs: DataFrame) -> DataFrame:
-    """``(doc_id, pos, at, run, chosen)`` for every unit; ``run`` is null where no whole run begins."""
+    """``(doc_id, pos, last, run, chosen)`` for every unit with which a whole run begins."""
     unit = docs.where(F.col("text") != "").select("doc_id", F.posexplode(units(F.col("text"))).alias("pos", "unit"))
-    unit = unit.withColumn("unit", F.trim(F.translate("unit", "\n", " ")))
+    unit = unit.withColumn("unit", F.btrim("unit", F.lit(" \n")))
     words = unit.select("doc_id", "pos", F.xxhash64("unit").alias("hash"), F.when(F.col("unit") == "", 0).otherwise(
-        F.length("unit") - F.length(F.translate("unit", " ", "")) + 1).alias("words"))
+        F.octet_length("unit") - F.octet_length(F.replace("unit", F.lit(" "), F.lit(""))) + 1).alias("words"))
     in_order = Window.partitionBy("doc_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
     by_word = Window.partitionBy("doc_id").orderBy("at")
     span = by_word.rangeBetween(0, RUN_WORDS - 1)
     part = F.when(F.col("words") > 0, F.col("hash").bitwiseAND((1 << 42) - 1)).otherwise(0)
     placed = words.withColumn("at", F.coalesce(F.sum("words").over(in_order), F.lit(0)))
-    runs = placed.select("doc_id", "pos", "at", F.when(
+    runs = placed.select("doc_id", "pos", "at", F.max("pos").over(span).alias("last"), F.when(
         (F.col("words") > 0) & (F.sum("words").over(span) >= RUN_WORDS),
-        F.xxhash64("hash", F.sum(part).over(span))).alias("run"))
+        F.xxhash64("hash", F.sum(part).over(span))).alias("run")).where(F.col("run").isNotNull())
     least = runs.withColumn("least", F.min("run").over(by_word.rangeBetween(0, WINDOW_WORDS - 1)))
-    return least.select("doc_id", "pos", "at", "run", (F.col("run") == F.max("least").over(
+    return least.select("doc_id", "pos", "last", "run", (F.col("run") == F.max("least").over(
         by_word.rangeBetween(1 - WINDOW_WORDS, 0))).alias("chosen"))
 
 
 def repeated_units(docs: DataFrame) -> DataFrame:
-    """``(doc_id, repeated, words)``: for documents with deletions, a flag per unit and the words deleted."""
+    """``(doc_id, cuts)`` for documents with deletions.
+
+    A cut ``(gap, length)`` leaves ``gap`` units after the cut before it and deletes ``length``.
+    """
     spark = docs.sparkSession
     folder = fresh_dir(spark, "runs")
     _runs(docs).write.parquet(f"{folder}/runs")
     runs = spark.read.parquet(f"{folder}/runs")
-    met = (runs.where("chosen").groupBy("run").agg(
-        F.count(F.lit(1)).alias("n"))
-        .where("n > 1").select("run"))
-    matched = runs.where("chosen").join(met, "run", "left_semi").select("doc_id").distinct()
-    near = runs.join(matched, "doc_id", "left_semi")
-    first = (near.where(F.col("run").isNotNull()).groupBy("run")
-             .agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count(F.lit(1)).alias("n"))
+    fingerprints = runs.where("chosen").select("run", "doc_id")
+    met = fingerprints.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("run")
+    matched = fingerprints.join(met, "run", "left_semi").select("doc_id").distinct()
+    near = runs.select("doc_id", "pos", "last", "run").join(matched, "doc_id", "left_semi")
+    near.write.parquet(f"{folder}/near")
+    near = spark.read.parquet(f"{folder}/near")
+    first = (near.groupBy("run").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count(F.lit(1)).alias("n"))
              .where("n > 1").select("run", "first"))
     later = (near.join(first, "run").where(F.struct("doc_id", "pos") > F.col("first"))
-             .select("doc_id", "pos", F.lit(1).alias("again")))
-    covered = Window.partitionBy("doc_id").orderBy("at").rangeBetween(1 - RUN_WORDS, 0)
-    flags = (near.join(later, ["doc_id", "pos"], "left")
-             .select("doc_id", "pos", F.max("again").over(covered).isNotNull().alias("dead")))
-    return (flags.groupBy("doc_id").agg(F.max("dead").alias("any"),
-                                        F.array_sort(F.collect_list(F.struct("pos", "dead"))).alias("units"))
-            .where("any").select("doc_id", F.col("units.dead").alias("repeated")))
+             .select("doc_id", "pos", "last"))
+    # Runs that overlap or follow each other are one cut.
+    before = Window.partitionBy("doc_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    until = Window.partitionBy("doc_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    opened = later.withColumn("opens", (F.col("pos") > F.coalesce(F.max("last").over(before), F.lit(-2)) + 1).cast("int"))
+    cuts = (opened.withColumn("cut", F.sum("opens").over(until)).groupBy("doc_id", "cut")
+            .agg(F.min("pos").alias("pos"), (F.max("last") + 1).alias("end")))
+    gap = F.col("pos") - F.coalesce(F.lag("end").over(Window.partitionBy("doc_id").orderBy("pos")), F.lit(0))
+    twice = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    found = (cuts.select("doc_id", F.struct("pos", gap.alias("gap"), (F.col("end") - F.col("pos")).alias("length"))
+                         .alias("cut"))
+             .groupBy("doc_id").agg(F.array_sort(F.collect_list("cut")).alias("cuts"))
+             .join(twice, "doc_id", "left_anti"))
+    found.write.parquet(f"{folder}/cuts")
+    return spark.read.parquet(f"{folder}/cuts")
 
 
 def remove_repeated_runs(docs: DataFrame) -> DataFrame:
     """``docs`` without later repeats, and with ``removed_units`` (replaced where it exists)."""
-    keep = [c for c in docs.columns if c not in ("removed_units", "repeated")]
-    found = docs.select(*keep).join(repeated_units(docs.select("doc_id", "text")), "doc_id", "left")
-    fits = F.size("repeated") == F.size(units(F.col("text")))
-    left = F.array_join(F.zip_with(units(F.col("text")), "repeated", lambda u, dead: F.when(dead, "").otherwise(u)), "")
-    removed = F.size(F.filter("repeated", lambda dead: dead))
-    return found.select(*[F.when(fits, left).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c)
-                          for c in keep], F.when(fits, removed).otherwise(0).alias("removed_units"))
+    keep = [c for c in docs.columns if c not in ("removed_units", "cuts")]
+    cuts = repeated_units(docs.select("doc_id", "text"))
+    total = cuts.agg(F.sum(F.size("cuts") + 1)).first()[0] or 0
+    # Few deletions go to the texts; otherwise the texts are shuffled to them.
+    found = docs.select(*keep).join(F.broadcast(cuts) if total <= BROADCAST_CUTS else cuts, "doc_id", "left")
+    dead = F.flatten(F.transform("cuts", lambda c: F.concat(
+        F.array_repeat(F.lit(False), c["gap"]), F.array_repeat(F.lit(True), c["length"]))))
+    left = F.array_join(F.zip_with(units(F.col("text")), dead, lambda unit, gone: F.when(gone, "").otherwise(unit)), "")
+    removed = F.aggregate("cuts", F.lit(0), lambda n, c: n + c["length"])
+    return found.select(*[F.when(F.col("cuts").isNull(), F.col("text")).otherwise(left).alias("text")
+                          if c == "text" else F.col(c) for c in keep], F.coalesce(removed, F.lit(0)).alias("removed_units"))
 
 
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
