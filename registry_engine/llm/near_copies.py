@@ -138,12 +138,13 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
         return spark.read.parquet(f"{folder}/{name}")
 
     digest = docs.select("doc_id", F.md5(F.col("text").cast("binary")).alias("digest"))
-    same = digest.groupBy("digest").agg(F.min("doc_id").alias("copy_of"))
+    # Groups are saved before rows are joined to them: Spark can then split a very large one.
+    same = save(digest.groupBy("digest").agg(F.min("doc_id").alias("copy_of")), "digests")
     copies = save(digest.join(same, "digest").select("doc_id", "copy_of"), "copies")
     different = copies.where("doc_id = copy_of").select("doc_id")
     bands = save(_buckets(docs).join(different, "doc_id", "left_semi")
                  .select(F.col("doc_id").alias("id"), F.explode("buckets").alias("bucket")), "bands")
-    shared = bands.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = save(bands.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared")
     members = save(bands.join(shared, "bucket"), "members")
     weight = save(members.groupBy("id").agg(F.sum("n").alias("weight")), "weights")
 

@@ -78,6 +78,9 @@ def repeated_units(docs: DataFrame) -> DataFrame:
     near = spark.read.parquet(f"{folder}/near")
     first = (near.groupBy("run").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count(F.lit(1)).alias("n"))
              .where("n > 1").select("run", "first"))
+    # Read back, the join has shuffles of its own, which Spark can split at a run met very often.
+    first.write.parquet(f"{folder}/first")
+    first = spark.read.parquet(f"{folder}/first")
     later = (near.join(first, "run").where(F.struct("doc_id", "pos") > F.col("first"))
              .select("doc_id", "pos", "last"))
     # Runs that overlap or follow each other are one cut.
