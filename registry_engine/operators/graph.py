@@ -4,15 +4,16 @@ The alternating Large-Star / Small-Star algorithm (Kiveris, Lattanzi,
 Mirrokni, Rastogi and Vassilvitskii, "Connected Components in MapReduce and
 Beyond", 2014) rewires the edge set until every component is a star around
 its smallest node; it needs O(log^2 n) rounds even on long chains.  Each
-step is a grouped ``min``, a join and a ``distinct`` -- hub nodes are split
-by partial aggregation and adaptive skew joins -- and every round's edges are
-written to the shared folder and read back, so lineage and plans stay one
-round deep and a lost executor repeats at most the current round.
+step is a grouped ``min``, a join and a ``distinct``.  The minima and every
+round's edges are written to the shared folder and read back: the join then has
+shuffles of its own, which adaptive execution splits at a hub node, lineage and
+plans stay one round deep, and a lost executor repeats at most one step.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,19 +29,19 @@ def _both_ways(edges: DataFrame) -> DataFrame:
             .unionByName(edges.select(F.col("y").alias("u"), F.col("x").alias("v"))))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, save: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Link every strictly larger neighbour of a node to the smallest node of its neighbourhood."""
     pairs = _both_ways(edges)
-    m = pairs.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    m = save(pairs.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m")), "large-minima")
     return (pairs.join(m, "u").where(F.col("v") > F.col("u"))
             .select(F.col("v").alias("x"), F.col("m").alias("y"))
             .where(F.col("x") != F.col("y")).distinct())
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, save: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     pairs = _both_ways(edges).where(F.col("v") < F.col("u"))
-    m = pairs.groupBy("u").agg(F.min("v").alias("m"))
+    m = save(pairs.groupBy("u").agg(F.min("v").alias("m")), "small-minima")
     to_min = pairs.join(m, "u").select(F.col("v").alias("x"), F.col("m").alias("y"))
     self_to_min = m.select(F.col("u").alias("x"), F.col("m").alias("y"))
     return (to_min.unionByName(self_to_min)
@@ -93,7 +94,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
             return leaves.unionByName(centers.distinct())
         if r > max_rounds:
             break
-        current = save(_normalised(_small_star(_large_star(current))), f"round-{r}")
+        def keep(df: DataFrame, name: str, r: int = r) -> DataFrame:
+            return save(df, f"round-{r}-{name}")
+
+        large = keep(_large_star(current, keep), "large")
+        current = save(_normalised(_small_star(large, keep)), f"round-{r}")
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
