@@ -397,10 +397,21 @@ def malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
                                        fresh_dir(spark, "malformed_lines"))
 
 
-def ingest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_snapshot(spark: SparkSession, data_dir: str,
+                    output_dir: str | None = None) -> DataFrame:
     """Load the snapshot's archives into ten fresh tables and return the load report."""
     return ingest.ingest_snapshot(Snapshot(spark, data_dir).archives,
-                                  fresh_dir(spark, "ingest_snapshot"))
+                                  output_dir or fresh_dir(spark, "ingest_snapshot"))
+
+
+def ingest_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load a folder of downloaded ``.zip`` archives, read by path, into ten tables."""
+    return ingest.ingest_folder(spark, data_dir, output_dir or fresh_dir(spark, "ingest_folder"))
+
+
+def ingest_extracted(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load a folder of extracted registry files into their tables."""
+    return ingest.ingest_extracted(spark, data_dir, output_dir or fresh_dir(spark, "ingest_extracted"))
 
 
 # Download site --------------------------------------------------------------
@@ -423,39 +434,45 @@ def fetch_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Exports --------------------------------------------------------------------
 
-def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_csv(spark: SparkSession, data_dir: str,
+               output_dir: str | None = None) -> DataFrame:
     """Write the default lead list as ``;``-separated text; return rows and header."""
-    return exports.export_csv(lead_list(spark, data_dir), fresh_dir(spark, "export_csv"))
+    return exports.export_csv(lead_list(spark, data_dir), output_dir or fresh_dir(spark, "export_csv"))
 
 
-def export_xlsx(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_xlsx(spark: SparkSession, data_dir: str,
+                output_dir: str | None = None) -> DataFrame:
     """Write the default lead list as workbooks; return each workbook's rows."""
-    return exports.export_xlsx(lead_list(spark, data_dir), fresh_dir(spark, "export_xlsx"))
+    return exports.export_xlsx(lead_list(spark, data_dir), output_dir or fresh_dir(spark, "export_xlsx"))
 
 
 # Streams --------------------------------------------------------------------
+# A stream given the same ``output_dir`` again goes on where it stopped.
 
-def streaming_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_state_counts(spark: SparkSession, data_dir: str,
+                           output_dir: str | None = None) -> DataFrame:
     """Count establishments per state from a stream of the snapshot's establishment files."""
-    run = fresh_dir(spark, "streaming_state_counts")
+    run = output_dir or fresh_dir(spark, "streaming_state_counts")
     stream = stream_sources.table_stream(spark, data_dir, "estabelecimentos")
     return state_counts.run_state_counts(stream, os.path.join(run, "result"),
                                          os.path.join(run, "checkpoint"))
 
 
-def streaming_new_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_new_leads(spark: SparkSession, data_dir: str,
+                        output_dir: str | None = None) -> DataFrame:
     """Feed the default lead criteria's leads, without a cut, from an establishment stream."""
     snap = Snapshot(spark, data_dir)
-    run = fresh_dir(spark, "streaming_new_leads")
+    run = output_dir or fresh_dir(spark, "streaming_new_leads")
     stream = stream_sources.table_stream(spark, data_dir, "estabelecimentos")
     return new_leads.run_lead_feed(stream, snap.empresas, snap.municipios,
                                    default_lead_criteria(snap), os.path.join(run, "leads"),
                                    os.path.join(run, "checkpoint"))
 
 
-def streaming_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_ingest(spark: SparkSession, data_dir: str,
+                     output_dir: str | None = None) -> DataFrame:
     """Load the snapshot's archives as a stream of arriving files; return the load report."""
-    run = fresh_dir(spark, "streaming_ingest")
+    run = output_dir or fresh_dir(spark, "streaming_ingest")
     stream = stream_sources.table_stream(spark, data_dir, "archives",
                                          schema=stream_sources.ARCHIVE_SCHEMA)
     return archive_ingest.run_archive_ingest(stream, os.path.join(run, "tables"),

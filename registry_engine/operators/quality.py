@@ -81,9 +81,10 @@ def invalid_check_digits(establishments: DataFrame) -> DataFrame:
 
 def orphan_establishments(companies: DataFrame, establishments: DataFrame) -> DataFrame:
     """``(ids, rows)``: establishment IDs whose root is in no company row."""
-    per_id = establishments.groupBy(*ID_COLUMNS).agg(_rows().alias("rows"))
-    roots = companies.select("cnpj_basico").distinct()
-    return per_id.join(roots, "cnpj_basico", "left_anti")
+    known = companies.select("cnpj_basico").distinct()
+    orphans = establishments.select("cnpj_basico").distinct().join(known, "cnpj_basico", "left_anti")
+    return (establishments.select(*ID_COLUMNS).join(orphans, "cnpj_basico", "left_semi")
+            .groupBy(*ID_COLUMNS).agg(_rows().alias("rows")))
 
 
 def companies_without_establishments(companies: DataFrame, establishments: DataFrame) -> DataFrame:

@@ -122,13 +122,14 @@ def simples_by_state(establishments: DataFrame, simples: DataFrame) -> DataFrame
     """``(uf, simples_companies, mei_companies)`` per head-office state.
 
     Head offices are reduced to distinct (root, state) pairs before meeting
-    the regime table, so each company counts once per state.
+    the regime table, so each company counts once per state.  States whose
+    companies have no regime row count 0.
     """
     heads = (establishments
              .where(all_of([F.col("identificador_matriz_filial") == "1", state_present()]))
              .select("cnpj_basico", "uf").distinct())
     regimes = simples.select("cnpj_basico", "opcao_simples", "opcao_mei")
-    joined = heads.join(regimes, "cnpj_basico", "inner")
+    joined = heads.join(regimes, "cnpj_basico", "left")
     # (root, state) pairs are distinct and a company has at most one regime
     # row, so conditional row counts are distinct-company counts.
     return joined.groupBy("uf").agg(

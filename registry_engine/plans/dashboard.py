@@ -105,15 +105,18 @@ def closures_by_year(establishments: DataFrame) -> DataFrame:
 def dashboard_summary(companies: DataFrame, establishments: DataFrame) -> DataFrame:
     """``(figure, uf, total)``: the dashboard's totals and state counts from one scan.
 
-    One ``rollup`` over the state gives every per-state count and the grand
-    totals in a single partial aggregation; each result row is then exploded
-    into its figures, so the establishments are read once instead of once per
-    figure.  Figures: ``companies``, ``establishments`` and ``active`` (``uf``
+    Establishments are counted per state first; a ``rollup`` of those few rows
+    adds the grand totals, and each result row is exploded into its figures, so
+    the establishments are read once instead of once per figure.  A row of
+    zeros keeps the totals of an empty table at 0.  Figures: ``companies``, ``establishments`` and ``active`` (``uf``
     null), and ``state`` per state that is neither null nor empty.
     """
     active = F.col("situacao_cadastral") == ACTIVE_STATUS
-    cells = establishments.rollup("uf").agg(
-        _rows().alias("n"), F.count_if(active).alias("a"), F.grouping_id().alias("g"))
+    states = establishments.groupBy("uf").agg(_rows().alias("n"), F.count_if(active).alias("a"))
+    zero = establishments.sparkSession.range(1).select(
+        F.lit(None).cast("string").alias("uf"), F.lit(0).alias("n"), F.lit(0).alias("a"))
+    cells = states.unionByName(zero).rollup("uf").agg(
+        F.sum("n").alias("n"), F.sum("a").alias("a"), F.grouping_id().alias("g"))
     no_state = F.lit(None).cast("string")
 
     def fig(name, uf, total):

@@ -4,4 +4,4 @@ WITH heads AS (
 SELECT h.uf,
   count(DISTINCT CASE WHEN s.opcao_simples = 'S' THEN h.cnpj_basico END) AS simples_companies,
   count(DISTINCT CASE WHEN s.opcao_mei = 'S' THEN h.cnpj_basico END) AS mei_companies
-FROM heads h JOIN simples s ON h.cnpj_basico = s.cnpj_basico GROUP BY h.uf
+FROM heads h LEFT JOIN simples s ON h.cnpj_basico = s.cnpj_basico GROUP BY h.uf

@@ -47,7 +47,6 @@ LARGE_TABLES: tuple[str, ...] = ("empresas", "estabelecimentos", "socios", "simp
 CODE_TABLES: tuple[str, ...] = (
     "paises", "municipios", "qualificacoes", "naturezas", "cnaes", "motivos",
 )
-WIDEST_LAYOUT = max(len(cols) for cols in LAYOUTS.values())
 
 # Routing of a file to its layout: the first rule whose substring occurs in the
 # lower-cased base name wins; names matching no rule belong to no table.
@@ -71,16 +70,9 @@ NULL_TOKENS: tuple[str, ...] = (
     "NaN", "nan", "-NaN", "-nan", "None", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-# Code domains used by the search and lead forms.
-STATUS_CODES = {"01": "nula", "02": "ativa", "03": "suspensa", "04": "inapta", "08": "baixada"}
+# Registration statuses that the jobs select.
 ACTIVE_STATUS = "02"
 CLOSED_STATUS = "08"
-SIZE_BANDS = {"00": "nao informado", "01": "micro empresa", "03": "empresa de pequeno porte",
-              "05": "demais"}
-STATES: tuple[str, ...] = (
-    "AC", "AL", "AP", "AM", "BA", "CE", "DF", "ES", "GO", "MA", "MT", "MS", "MG", "PA",
-    "PB", "PR", "PE", "PI", "RJ", "RN", "RS", "RO", "RR", "SC", "SP", "SE", "TO",
-)
 
 # The establishment ID.
 ID_COLUMNS: tuple[str, ...] = ("cnpj_basico", "cnpj_ordem", "cnpj_dv")

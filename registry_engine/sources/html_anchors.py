@@ -51,9 +51,17 @@ def page_anchor_rows(batches):
 
 
 def resolve_series(base: pd.Series, ref: pd.Series) -> pd.Series:
-    """Each reference resolved against its base URL by the standard rules (RFC 3986)."""
-    return pd.Series([None if b is None or r is None else urljoin(b, r)
-                      for b, r in zip(base, ref)], dtype=object)
+    """Each reference resolved against its base URL by the standard rules (RFC 3986).
+
+    A reference that is no valid URL, such as ``http://[x/``, gives null.
+    """
+    def resolved(b, r):
+        try:
+            return None if b is None or r is None else urljoin(b, r)
+        except ValueError:
+            return None
+
+    return pd.Series([resolved(b, r) for b, r in zip(base, ref)], dtype=object)
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -41,7 +41,7 @@ _SHEET_HEAD = (
     '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>')
 _SHEET_TAIL = "</sheetData></worksheet>"
 # Characters XML 1.0 cannot carry, written with the format's _xHHHH_ escape.
-_ILLEGAL = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]")
+_ILLEGAL = re.compile("[\x00-\x08\x0b-\x1f￾￿]")
 
 
 def _workbook_xml(sheet_name: str) -> str:

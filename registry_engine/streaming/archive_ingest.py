@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from registry_engine.schemas import LAYOUTS, REGISTRY_TABLES
+from registry_engine.session import table_path
 from registry_engine.sources.archives import (
+    RECORD_SCHEMA,
     by_path,
     layout_rows,
     load_report,
@@ -48,9 +50,9 @@ def start_archive_ingest(archives: DataFrame, out_dir: str, checkpoint_dir: str,
         if read_by_path:
             batch = by_path(batch)
         parsed_records(batch).write.mode("overwrite").partitionBy("table_name").parquet(staged_dir)
-        staged = spark.read.parquet(staged_dir)
+        staged = spark.read.schema(RECORD_SCHEMA).parquet(staged_dir)
         for table in REGISTRY_TABLES:
-            target = _batch_dir(os.path.join(out_dir, table), batch_id)
+            target = _batch_dir(table_path(out_dir, table), batch_id)
             layout_rows(staged, table).write.mode("overwrite").parquet(target)
         skipped = _batch_dir(os.path.join(out_dir, UNREADABLE), batch_id)
         unreadable(staged).write.mode("overwrite").parquet(skipped)
@@ -64,21 +66,21 @@ def start_archive_ingest(archives: DataFrame, out_dir: str, checkpoint_dir: str,
 
 def read_loaded_table(spark, out_dir: str, table: str) -> DataFrame:
     """One table loaded by the stream, all batches, in layout columns."""
-    return spark.read.parquet(os.path.join(out_dir, table)).select(*LAYOUTS[table])
+    return spark.read.parquet(table_path(out_dir, table)).select(*LAYOUTS[table])
 
 
 def ingest_report(spark, out_dir: str) -> DataFrame:
     """``(table_name, files, rows)`` over all batches loaded so far."""
-    staged = os.path.join(out_dir, STAGING)
-    try:
-        return load_report(spark.read.parquet(staged))
-    except Exception:  # nothing loaded yet
-        return spark.createDataFrame([], "table_name string, files bigint, rows bigint")
+    return load_report(spark.read.schema(RECORD_SCHEMA).parquet(os.path.join(out_dir, STAGING)))
 
 
 def run_archive_ingest(archives: DataFrame, out_dir: str, checkpoint_dir: str,
                        read_by_path: bool = False) -> DataFrame:
     """Load everything that has arrived, then return the load report."""
+    spark = archives.sparkSession
+    # The report also reads where no archive has arrived yet.
+    (spark.createDataFrame([], RECORD_SCHEMA).write.mode("ignore").partitionBy("table_name")
+     .parquet(_batch_dir(os.path.join(out_dir, STAGING), -1)))
     start_archive_ingest(archives, out_dir, checkpoint_dir, read_by_path).awaitTermination()
     return ingest_report(archives.sparkSession, out_dir).select(
         "table_name", F.col("files").cast("long"), F.col("rows").cast("long"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from registry_engine.schemas import layout_schema
+from registry_engine.session import table_path
 
 BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType(), False),
@@ -27,12 +28,12 @@ def table_stream(spark: SparkSession, folder: str, table: str | None = None,
                  ) -> DataFrame:
     """New Parquet files of a folder as a stream.
 
-    With ``table``, only files named ``<table>.parquet`` (a snapshot folder's
-    layout) are read; otherwise every Parquet file of the folder.
+    With ``table``, ``folder`` is a snapshot folder and its table, one file or a
+    folder of part files, is read; otherwise every Parquet file of the folder.
     """
     reader = spark.readStream.schema(schema or layout_schema(table))
     if table is not None:
-        reader = reader.option("pathGlobFilter", f"{table}.parquet")
+        folder = table_path(folder, table)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

@@ -31,9 +31,8 @@ def start_state_counts(establishments: DataFrame, result_dir: str, checkpoint_di
 def run_state_counts(establishments: DataFrame, result_dir: str, checkpoint_dir: str
                      ) -> DataFrame:
     """Process everything that has arrived, then return the result table."""
-    start_state_counts(establishments, result_dir, checkpoint_dir).awaitTermination()
     spark = establishments.sparkSession
-    try:
-        return spark.read.parquet(result_dir)
-    except Exception:  # nothing has arrived yet: no result table
-        return spark.createDataFrame([], "uf string, total bigint")
+    # The result also reads where nothing has arrived yet.
+    spark.createDataFrame([], "uf string, total bigint").write.mode("ignore").parquet(result_dir)
+    start_state_counts(establishments, result_dir, checkpoint_dir).awaitTermination()
+    return spark.read.parquet(result_dir)

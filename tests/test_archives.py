@@ -13,6 +13,7 @@ import pytest
 
 from registry_engine.plans.ingest import ingest_snapshot
 from registry_engine.schemas import LAYOUTS, route_file_name
+from registry_engine.session import table_path
 from registry_engine.sources import archives as src
 
 ARCHIVE_SCHEMA = "path string, content binary"
@@ -131,17 +132,17 @@ def test_ingest_writes_tables_and_reruns_the_same(spark, archives, tmp_path):
     first = {r.table_name: (r.files, r.rows) for r in ingest_snapshot(archives, out).collect()}
     assert first == {"cnaes": (1, 9), "empresas": (3, 6)}
     for table, cols in LAYOUTS.items():
-        df = spark.read.parquet(os.path.join(out, table))
+        df = spark.read.parquet(table_path(out, table))
         assert tuple(df.columns) == cols
-    assert spark.read.parquet(os.path.join(out, "empresas")).count() == 6
-    assert spark.read.parquet(os.path.join(out, "estabelecimentos")).count() == 0
+    assert spark.read.parquet(table_path(out, "empresas")).count() == 6
+    assert spark.read.parquet(table_path(out, "estabelecimentos")).count() == 0
     assert spark.read.parquet(os.path.join(out, "_malformed")).count() == 4
     skipped = sorted((r.archive, r.member) for r in
                      spark.read.parquet(os.path.join(out, "_unreadable")).collect())
     assert skipped == [("m/Broken.zip", None), ("m/Vazio.zip", None)]
     again = {r.table_name: (r.files, r.rows) for r in ingest_snapshot(archives, out).collect()}
     assert again == first
-    assert spark.read.parquet(os.path.join(out, "cnaes")).count() == 9
+    assert spark.read.parquet(table_path(out, "cnaes")).count() == 9
 
 
 def test_parse_matches_snapshot_archives(spark, small_dir):
@@ -194,7 +195,7 @@ def test_ingest_extracted_files(spark, tmp_path):
     report = {r.table_name: (r.files, r.rows) for r in ingest_extracted(spark, str(src_dir), out).collect()}
     # The long record whose surplus field is empty is dropped too.
     assert report == {"cnaes": (1, 9), "empresas": (2, 4), "motivos": (1, 1)}
-    assert spark.read.parquet(os.path.join(out, "empresas")).columns == list(LAYOUTS["empresas"])
+    assert spark.read.parquet(table_path(out, "empresas")).columns == list(LAYOUTS["empresas"])
 
 
 def test_ingest_folder_by_path(spark, tmp_path):

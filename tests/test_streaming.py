@@ -93,5 +93,5 @@ def test_archive_ingest_survives_restart(spark, small_dir, tmp_path):
     got = {r.table_name: (r.files, r.rows) for r in report.collect()}
     want = {r.table_name: (r.files, r.rows) for r in jobs.ingest_snapshot(spark, small_dir).collect()}
     assert got == want
-    rows = archive_ingest.read_loaded_table(spark, out, "empresas").count()
+    rows = archive_ingest.read_loaded_table(spark, out, "empresas.parquet").count()
     assert rows == want["empresas"][1]
