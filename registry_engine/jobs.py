@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from registry_engine.operators import dimensions, graph, quality, summaries
 from registry_engine.operators.filters import LeadCriteria, SearchCriteria
 from registry_engine.operators.ranking import commonest_values
-from registry_engine.plans import breakdowns, dashboard, ingest, profile
+from registry_engine.plans import breakdowns, dashboard, dossiers, ingest, mailing, ownership, profile, refresh, survival
 from registry_engine.plans import leads as lead_plans
 from registry_engine.plans import search as search_plans
 from registry_engine.schemas import CODE_TABLES, LARGE_TABLES, REGISTRY_TABLES
@@ -512,3 +512,44 @@ def lead_list_by_municipality_label(spark: SparkSession, data_dir: str) -> DataF
                   .where(F.col("label").isin(chosen)).select("codigo").distinct().collect())
     criteria = default_lead_criteria(snap, municipalities=codes)
     return lead_plans.lead_list(snap.empresas, snap.estabelecimentos, snap.municipios, criteria)
+
+
+def snapshot_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the archives into ten tables and give the whole dashboard from those tables."""
+    out = output_dir or fresh_dir(spark, "snapshot_dashboard")
+    ingest.ingest_snapshot(Snapshot(spark, data_dir).archives, out)
+    loaded = Snapshot(spark, out)
+    return dashboard.dashboard_figures(loaded.empresas, loaded.estabelecimentos, loaded.cnaes)
+
+
+def update_registry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the archives as a batch and write the stored tables brought up to date with it."""
+    out = output_dir or fresh_dir(spark, "update_registry")
+    batch = fresh_dir(spark, "update_batch")
+    ingest.ingest_snapshot(Snapshot(spark, data_dir).archives, batch)
+    stored, new = ({t: read_table(spark, folder, t) for t in REGISTRY_TABLES} for folder in (data_dir, batch))
+    return refresh.update_registry(stored, new, out)
+
+
+def company_dossiers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write one document per company with its tax options, establishments and partners."""
+    snap = Snapshot(spark, data_dir)
+    documents = dossiers.company_dossiers(snap.empresas, snap.estabelecimentos, snap.socios, snap.simples,
+                                          snap.municipios, snap.qualificacoes)
+    return profile.write_table(documents, output_dir or fresh_dir(spark, "company_dossiers"))
+
+
+def ultimate_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people behind each company, directly or through partner companies."""
+    return ownership.ultimate_owners(Snapshot(spark, data_dir).socios, fresh_dir(spark, "ultimate_owners"))
+
+
+def mailing_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable e-mail address of active establishments once."""
+    snap = Snapshot(spark, data_dir)
+    return mailing.mailing_list(snap.empresas, snap.estabelecimentos)
+
+
+def business_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each year's new establishments still open after later years."""
+    return survival.business_survival(Snapshot(spark, data_dir).estabelecimentos)

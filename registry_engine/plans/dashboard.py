@@ -7,6 +7,8 @@ shuffle of one row per group and partition, and a final count.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -129,3 +131,19 @@ def dashboard_summary(companies: DataFrame, establishments: DataFrame) -> DataFr
     comp = companies.agg(_rows().alias("total")).select(
         F.lit("companies").alias("figure"), no_state.alias("uf"), "total")
     return comp.unionByName(est).select("figure", "uf", F.col("total").cast("long").alias("total"))
+
+
+def dashboard_figures(companies: DataFrame, establishments: DataFrame, cnaes: DataFrame) -> DataFrame:
+    """``(section, item, total)``: the whole dashboard as one table.
+
+    Sections: ``totals`` (companies, establishments, active), ``states`` and
+    ``activities`` (the largest ones) and ``years`` (openings).
+    """
+    totals = dashboard_totals(companies, establishments).unpivot(
+        [], ["companies", "establishments", "active"], "item", "total")
+    parts = (("totals", totals, "item"), ("states", top_states(establishments), "uf"),
+             ("activities", top_activities(establishments, cnaes), "descricao"),
+             ("years", openings_by_year(establishments), "ano"))
+    rows = [df.select(F.lit(section).alias("section"), F.col(item).cast("string").alias("item"), "total")
+            for section, df, item in parts]
+    return reduce(DataFrame.unionByName, rows)

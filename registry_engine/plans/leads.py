@@ -23,25 +23,31 @@ LEAD_COLUMNS = (
     "municipio_nome",
 )
 _SORT_KEYS = ("_k_basico", "_k_ordem", "_k_dv")
-_EST_COLUMNS = (
+ESTABLISHMENT_COLUMNS = (
     "cnpj_basico", "cnpj_ordem", "cnpj_dv", "nome_fantasia", "situacao_cadastral",
     "data_inicio_atividade", "cnae_fiscal_principal", "uf", "municipio", "bairro",
     "logradouro", "numero", "cep", "correio_eletronico", "ddd_1", "telefone_1",
 )
-_EMP_COLUMNS = ("cnpj_basico", "razao_social", "capital_social", "porte_empresa")
+COMPANY_COLUMNS = ("cnpj_basico", "razao_social", "capital_social", "porte_empresa")
 
 
 def _lead_rows(companies: DataFrame, establishments: DataFrame,
                criteria: LeadCriteria) -> DataFrame:
     """Matching joined rows, cut at the limit, projected to lead columns plus sort keys."""
     criteria.validate()
-    est = establishments.where(all_of(criteria.establishment_predicates())).select(*_EST_COLUMNS)
-    emp = companies.where(all_of(criteria.company_predicates())).select(*_EMP_COLUMNS)
+    est = establishments.where(all_of(criteria.establishment_predicates())).select(*ESTABLISHMENT_COLUMNS)
+    emp = companies.where(all_of(criteria.company_predicates())).select(*COMPANY_COLUMNS)
     joined = join_companies(est, emp)
     if criteria.limit is not None:
         joined = joined.orderBy(*id_order()).limit(int(criteria.limit))
+    return lead_projection(joined)
+
+
+def lead_projection(joined: DataFrame, *extra: str) -> DataFrame:
+    """Joined company-establishment rows as lead columns, plus sort keys and ``extra`` columns."""
     cid = full_id("cnpj_basico", "cnpj_ordem", "cnpj_dv")
     return joined.select(
+        *extra,
         cid.alias("cnpj_completo"),
         formatted_id(cid).alias("cnpj"),
         "razao_social", "nome_fantasia", "situacao_cadastral", "data_inicio_atividade",

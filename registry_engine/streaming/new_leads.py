@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from registry_engine.operators.filters import LeadCriteria, all_of
 from registry_engine.plans.leads import (
-    _EMP_COLUMNS,
+    COMPANY_COLUMNS,
     LEAD_COLUMNS,
     _lead_rows,
     add_municipality_names,
@@ -27,7 +27,7 @@ from registry_engine.plans.leads import (
 
 def lead_companies(companies: DataFrame, criteria: LeadCriteria) -> DataFrame:
     """The company rows a lead can join: filtered by the criteria, pruned, persisted."""
-    return (companies.where(all_of(criteria.company_predicates())).select(*_EMP_COLUMNS)
+    return (companies.where(all_of(criteria.company_predicates())).select(*COMPANY_COLUMNS)
             .persist(StorageLevel.MEMORY_AND_DISK))
 
 
