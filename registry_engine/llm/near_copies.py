@@ -8,11 +8,12 @@ for every place.  Two signatures agree in a place with a chance equal to the
 texts' probability Jaccard similarity (Ertl, "ProbMinHash", 2020).
 
 Signatures are cut into bands; texts that agree in a band are candidates.  In
-every band's bucket each text is compared with the bucket's centre, the text
-with most candidates, and texts that are unlike it are then compared with the
-centre of those left over and with another text of the bucket.  Comparison
-takes the exact similarity of the whole texts.  Linked texts form classes.  So
-a group of n copies costs a multiple of n comparisons, not n squared.
+every band's bucket each text is first compared with the bucket's centre, the
+text with most candidates, so a group of n copies costs n comparisons, not n
+squared.  Texts that are unlike the centre are then held against every text of
+the bucket that is not in their class yet, first by signature and, where those
+are alike, by text.  Comparison takes the exact similarity of the whole texts.
+Linked texts form classes.
 
 Defined results: every document is in one class, named by its smallest
 ``doc_id``; equal texts share a class, as do null and empty ones; a text of
@@ -24,10 +25,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registry_engine.llm.words import hash_words, mix, ngrams, text_blocks
+from registry_engine.llm.words import gather, hash_words, mix, ngrams, text_blocks
 from registry_engine.operators.graph import connected_components
 from registry_engine.session import fresh_dir, read_table
 
@@ -35,6 +36,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_PLACES = 24, 5      # texts with similarity 0.8 miss every band once in 14,000
 _PLACES = BANDS * BAND_PLACES
+CELL_ROWS = 500                 # texts of a bucket whose signatures are compared in one go, at most
+_PAIRS = 200_000                # signature comparisons held at once
 _SHIFT = 44                     # bits of a shingle's hash beside the row number
 
 
@@ -95,7 +98,7 @@ def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
 
 
 def _buckets(docs: DataFrame) -> DataFrame:
-    """``(doc_id, buckets)``: a hash per band for every text with words."""
+    """``(id, buckets, sketch)`` for every text with words: a hash per band, a byte per place."""
     def rows(batches):
         for batch in batches:
             for at, texts in text_blocks(batch.column("text"), 4_000_000):
@@ -107,10 +110,91 @@ def _buckets(docs: DataFrame) -> DataFrame:
                         bucket = mix(bucket * np.uint64(0x9E3779B97F4A7C15) + found[some, k::BAND_PLACES])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(at, len(texts)).take(pa.array(some)),
-                     pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1) * BANDS, pa.int32()),
-                                              pa.array(bucket.ravel().view(np.int64)))], ["doc_id", "buckets"])
+                     _lists(bucket.view(np.int64)), _lists(found[some].astype(np.uint8).view(np.int64))],
+                    ["id", "buckets", "sketch"])
 
-    return docs.mapInArrow(rows, "doc_id long, buckets array<long>")
+    return docs.mapInArrow(rows, "id long, buckets array<long>, sketch array<long>")
+
+
+def _lists(values: np.ndarray) -> pa.ListArray:
+    """One list per row of a table of numbers."""
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * values.shape[1], pa.int32()),
+                                    pa.array(values.ravel()))
+
+
+def alike_in_cells(cells: pa.Table, least: int, hubs: bool) -> tuple[np.ndarray, np.ndarray]:
+    """``(id, other)``: texts of one cell and different classes that agree in ``least`` places.
+
+    Rows are in order of ``(cell, asks)``; those that ask meet all others of their cell.  With
+    ``hubs``, each names only the partner that most others name too.
+    """
+    cell, asks, ids, own = (cells.column(c).to_numpy() for c in ("cell", "asks", "id", "own"))
+    sketch = cells.column("sketch").combine_chunks().flatten().to_numpy().view(np.uint8).reshape(len(ids), _PLACES)
+    asking = np.flatnonzero(asks)
+    silent = np.concatenate([[0], np.cumsum(~asks)])
+    start = np.searchsorted(cell, cell[asking])
+    size = silent[np.searchsorted(cell, cell[asking], side="right")] - silent[start]
+    ends = np.cumsum(size)
+    left, right, at = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+    while at < len(asking):
+        done = ends[at - 1] if at else 0
+        stop = max(at + 1, int(np.searchsorted(ends, done + _PAIRS, side="right")))
+        a, b = np.repeat(asking[at:stop], size[at:stop]), gather(start[at:stop], size[at:stop])
+        apart = own[a] != own[b]
+        a, b = a[apart], b[apart]
+        near = (sketch[a] == sketch[b]).sum(axis=1) >= least
+        left.append(a[near])
+        right.append(b[near])
+        at = stop
+    a, b = np.concatenate(left), np.concatenate(right)
+    if hubs:
+        named = np.bincount(b, minlength=len(ids))
+        order = np.lexsort((ids[b], -named[b], a))
+        a, b = a[order], b[order]
+        best = np.concatenate([[True], a[1:] != a[:-1]])[:len(a)]
+        a, b = a[best], b[best]
+    return ids[a], ids[b]
+
+
+def _alike_signatures(rows: DataFrame, least: int, hubs: bool) -> DataFrame:
+    """Pairs ``(id, other)`` among ``rows (bucket, id, own, asks, n, asking, sketch)``.
+
+    A bucket of ``n`` texts, ``asking`` of which are unlike its centre, is laid out as cells of
+    bounded size in which every asking text meets every text once.
+    """
+    def parts(count: str) -> Column:
+        return F.ceil(F.col(count) / CELL_ROWS).cast("int")
+
+    def cells(some: DataFrame, asks: bool, row: Column, column: Column) -> DataFrame:
+        return (some.select("bucket", "id", "own", "sketch", F.lit(asks).alias("asks"), row.alias("row"),
+                            column.alias("column"))
+                .select(F.xxhash64("bucket", "row", "column").alias("cell"), "asks", "id", "own", "sketch"))
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), parts(count) - 1))
+
+    def place(count: str) -> Column:
+        return F.pmod(F.hash("id"), parts(count))
+
+    def pairs(batches):
+        held = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            held = rows if held is None else pa.concat_tables([held, rows])
+            cell = held.column("cell").to_numpy()
+            whole = int(np.searchsorted(cell, cell[-1])) if len(cell) else 0
+            if whole:   # the last cell may go on in the next batch
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x) for x in alike_in_cells(held.slice(0, whole), least, hubs)], ["id", "other"])
+                held = held.slice(whole)
+        if held is not None and len(held):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x) for x in alike_in_cells(held, least, hubs)], ["id", "other"])
+
+    laid = (cells(rows, False, every("asking"), place("n"))
+            .unionByName(cells(rows.where("asks"), True, place("asking"), every("n"))))
+    return (laid.repartition("cell").sortWithinPartitions("cell", "asks").mapInArrow(pairs, "id long, other long")
+            .select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other")).distinct())
 
 
 def _alike(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
@@ -142,34 +226,35 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     same = save(digest.groupBy("digest").agg(F.min("doc_id").alias("copy_of")), "digests")
     copies = save(digest.join(same, "digest").select("doc_id", "copy_of"), "copies")
     different = copies.where("doc_id = copy_of").select("doc_id")
-    bands = save(_buckets(docs).join(different, "doc_id", "left_semi")
-                 .select(F.col("doc_id").alias("id"), F.explode("buckets").alias("bucket")), "bands")
+    signed = save(_buckets(docs).join(different.withColumnRenamed("doc_id", "id"), "id", "left_semi"), "signatures")
+    bands = signed.select("id", F.explode("buckets").alias("bucket"))
     shared = save(bands.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared")
     members = save(bands.join(shared, "bucket"), "members")
     weight = save(members.groupBy("id").agg(F.sum("n").alias("weight")), "weights")
-
-    def centres(rows: DataFrame) -> DataFrame:
-        """Per bucket the text with most candidates; the smaller id wins ties."""
-        return (rows.join(weight, "id").groupBy("bucket")
-                .agg(F.max(F.struct("weight", (-F.col("id")).alias("id"))).alias("best"))
-                .select("bucket", (-F.col("best.id")).alias("other")))
-
-    def pairs(rows: DataFrame, others: DataFrame) -> DataFrame:
-        return rows.join(others, "bucket").where("id != other").select("id", "other").distinct()
-
-    centre = save(centres(members), "centres")
-    links = save(_alike(pairs(members, centre), docs, similarity), "links-0")
+    # Only texts with a candidate are compared; the rest are not moved again.
+    texts = save(docs.join(weight.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), "texts")
+    # Per bucket the text with most candidates; the smaller id wins ties.
+    centre = save(members.join(weight, "id").groupBy("bucket")
+                  .agg(F.max(F.struct("weight", (-F.col("id")).alias("id"))).alias("best"))
+                  .select("bucket", (-F.col("best.id")).alias("other")), "centres")
+    links = save(_alike(members.join(centre, "bucket").where("id != other").select("id", "other").distinct(),
+                        texts, similarity), "links-0")
     found = connected_components(links, "id", "other", work_dir=f"{folder}/classes-0")
-    # Texts unlike their bucket's centre: compared among themselves, and with some text of the bucket.
-    of_id = found.select(F.col("node").alias("id"), F.col("component").alias("own"))
-    of_other = found.select(F.col("node").alias("other"), F.col("component").alias("theirs"))
-    rest = save(members.join(centre, "bucket").join(of_id, "id", "left").join(of_other, "other", "left")
-                .where(F.coalesce("own", "id") != F.coalesce("theirs", "other")).select("id", "bucket"), "rest")
-    some = (members.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("id", "bucket").alias("h"), "id")).alias("pick"))
-            .select("bucket", F.col("pick.id").alias("other")))
-    again = pairs(rest, centres(rest)).unionByName(pairs(rest, some)).distinct()
-    more = save(_alike(again, docs, similarity), "links-1")
-    found = connected_components(links.unionByName(more), "id", "other", work_dir=f"{folder}/classes-1")
+    # Four standard deviations below the places in which texts of the wanted similarity agree.
+    least = int(_PLACES * similarity - 4 * (_PLACES * similarity * (1 - similarity)) ** 0.5)
+    # Hubs first: they join further groups of the bucket, whose members then need no comparison.
+    for turn, hubs in ((1, True), (2, False)):
+        classes = found.select(F.col("node").alias("id"), F.col("component").alias("own"))
+        core = save(centre.withColumnRenamed("other", "id").join(classes, "id", "left")
+                    .select("bucket", F.coalesce("own", "id").alias("core")), f"cores-{turn}")
+        own = save(members.join(classes, "id", "left").join(core, "bucket")
+                   .select("bucket", "id", "n", F.coalesce("own", "id").alias("own"), "core")
+                   .withColumn("asks", F.col("own") != F.col("core")).drop("core"), f"own-{turn}")
+        open_buckets = save(own.where("asks").groupBy("bucket").agg(F.count(F.lit(1)).alias("asking")), f"open-{turn}")
+        rows = own.join(open_buckets, "bucket").join(signed.select("id", "sketch"), "id")
+        more = save(_alike(_alike_signatures(rows, least, hubs), texts, similarity), f"links-{turn}")
+        links = links.unionByName(more)
+        found = connected_components(links, "id", "other", work_dir=f"{folder}/classes-{turn}")
     return (copies.join(found.withColumnRenamed("node", "copy_of"), "copy_of", "left")
             .select("doc_id", F.coalesce("component", "copy_of").alias("class_id")))
 

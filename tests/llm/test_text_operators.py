@@ -124,6 +124,42 @@ def test_near_copies_share_a_class(spark, prose, odd_docs, no_docs):
     assert near_copies.near_copy_classes(no_docs).count() == 0
 
 
+def test_no_link_is_lost_between_texts_unlike_their_centre(spark, prose):
+    """Chains of edits: neighbours are near-copies, ends are not, and two chains share passages."""
+    texts = []
+    for seed in (500, 501):
+        words = (prose(499, 90) + " " + prose(seed, 210)).split()
+        for step in range(25):
+            texts.append(" ".join(words))
+            for k in range(3):
+                words[(step * 31 + k * 97) % 300] = f"edit{seed}x{step}x{k}"
+    pairs = [(a, b) for a in range(len(texts)) for b in range(a)]
+    score = near_copies.similarities(pa.array([texts[a] for a, _ in pairs]), pa.array([texts[b] for _, b in pairs]))
+    want = list(range(len(texts)))
+    for (a, b), s in zip(pairs, score):
+        if s >= near_copies.SIMILARITY:
+            low, high = sorted((want[a], want[b]))
+            want = [low if w == high else w for w in want]
+    assert 1 < len(set(want)) < len(texts)
+    found = {r.doc_id: r.class_id for r in near_copies.near_copy_classes(table(spark, texts)).collect()}
+    assert [found[i] for i in range(len(texts))] == want
+
+
+def test_cells_compare_every_pair_once(monkeypatch, spark):
+    """Small cells and batches give the pairs that one loop over all texts gives."""
+    monkeypatch.setattr(near_copies, "CELL_ROWS", 7)
+    rng, rows = np.random.default_rng(5), []
+    sketch = rng.integers(0, 3, (60, 120)).astype(np.uint8)
+    sketch[::2, :70] = sketch[0, :70]
+    for i in range(60):
+        rows.append((1, i, i % 20, i % 20 != 0, 60, 57, [int(x) for x in sketch[i].view(np.int64)]))
+    made = spark.createDataFrame(rows, "bucket long, id long, own long, asks boolean, n long, asking long, sketch array<long>")
+    want = {(a, b) for a in range(60) for b in range(a + 1, 60)
+            if a % 20 != b % 20 and (sketch[a] == sketch[b]).sum() >= 80}
+    found = near_copies._alike_signatures(made, 80, hubs=False).collect()
+    assert len(found) == len(want) > 100 and {(r.id, r.other) for r in found} == want
+
+
 def test_repeated_passages_stay_once(spark, prose, odd_docs, no_docs):
     shared = prose(7, 60) + "."
     texts = [f"{prose(200 + i, 40)}. {shared} {prose(300 + i, 40)}." for i in range(6)] + [prose(9, 50), shared]
