@@ -122,11 +122,11 @@ def _lists(values: np.ndarray) -> pa.ListArray:
                                     pa.array(values.ravel()))
 
 
-def alike_in_cells(cells: pa.Table, least: int, hubs: bool) -> tuple[np.ndarray, np.ndarray]:
+def alike_in_cells(cells: pa.Table, least: int, nearest: bool) -> tuple[np.ndarray, np.ndarray]:
     """``(id, other)``: texts of one cell and different classes that agree in ``least`` places.
 
     Rows are in order of ``(cell, asks)``; those that ask meet all others of their cell.  With
-    ``hubs``, each names only the partner that most others name too.
+    ``nearest``, each names only the partner it agrees with most, of several the one named most.
     """
     cell, asks, ids, own = (cells.column(c).to_numpy() for c in ("cell", "asks", "id", "own"))
     sketch = cells.column("sketch").combine_chunks().flatten().to_numpy().view(np.uint8).reshape(len(ids), _PLACES)
@@ -135,28 +135,30 @@ def alike_in_cells(cells: pa.Table, least: int, hubs: bool) -> tuple[np.ndarray,
     start = np.searchsorted(cell, cell[asking])
     size = silent[np.searchsorted(cell, cell[asking], side="right")] - silent[start]
     ends = np.cumsum(size)
-    left, right, at = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+    left, right, places, at = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
     while at < len(asking):
         done = ends[at - 1] if at else 0
         stop = max(at + 1, int(np.searchsorted(ends, done + _PAIRS, side="right")))
         a, b = np.repeat(asking[at:stop], size[at:stop]), gather(start[at:stop], size[at:stop])
         apart = own[a] != own[b]
         a, b = a[apart], b[apart]
-        near = (sketch[a] == sketch[b]).sum(axis=1) >= least
+        same = (sketch[a] == sketch[b]).sum(axis=1)
+        near = same >= least
         left.append(a[near])
         right.append(b[near])
+        places.append(same[near])
         at = stop
     a, b = np.concatenate(left), np.concatenate(right)
-    if hubs:
+    if nearest:
         named = np.bincount(b, minlength=len(ids))
-        order = np.lexsort((ids[b], -named[b], a))
+        order = np.lexsort((ids[b], -named[b], -np.concatenate(places), a))
         a, b = a[order], b[order]
         best = np.concatenate([[True], a[1:] != a[:-1]])[:len(a)]
         a, b = a[best], b[best]
     return ids[a], ids[b]
 
 
-def _alike_signatures(rows: DataFrame, least: int, hubs: bool) -> DataFrame:
+def _alike_signatures(rows: DataFrame, least: int, nearest: bool) -> DataFrame:
     """Pairs ``(id, other)`` among ``rows (bucket, id, own, asks, n, asking, sketch)``.
 
     A bucket of ``n`` texts, ``asking`` of which are unlike its centre, is laid out as cells of
@@ -185,11 +187,11 @@ def _alike_signatures(rows: DataFrame, least: int, hubs: bool) -> DataFrame:
             whole = int(np.searchsorted(cell, cell[-1])) if len(cell) else 0
             if whole:   # the last cell may go on in the next batch
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in alike_in_cells(held.slice(0, whole), least, hubs)], ["id", "other"])
+                    [pa.array(x) for x in alike_in_cells(held.slice(0, whole), least, nearest)], ["id", "other"])
                 held = held.slice(whole)
         if held is not None and len(held):
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in alike_in_cells(held, least, hubs)], ["id", "other"])
+                [pa.array(x) for x in alike_in_cells(held, least, nearest)], ["id", "other"])
 
     laid = (cells(rows, False, every("asking"), place("n"))
             .unionByName(cells(rows.where("asks"), True, place("asking"), every("n"))))
@@ -211,6 +213,20 @@ def _alike(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
         rows, "id long, other long")
 
 
+def _join_classes(found: DataFrame, links: DataFrame, work_dir: str) -> DataFrame:
+    """The classes ``found (node, component)`` after further links between their texts."""
+    def named(column: str) -> DataFrame:
+        return found.select(F.col("node").alias(column), F.col("component").alias(f"{column}_class"))
+
+    between = (links.join(named("id"), "id", "left").join(named("other"), "other", "left")
+               .select(F.coalesce("id_class", "id").alias("id"), F.coalesce("other_class", "other").alias("other")))
+    joined = connected_components(between, "id", "other", work_dir=work_dir)
+    moved = joined.select(F.col("node").alias("component"), F.col("component").alias("to"))
+    new = joined.join(found.select("node"), "node", "left_anti")
+    return (found.join(moved, "component", "left").select("node", F.coalesce("to", "component").alias("component"))
+            .unionByName(new.select("node", "component")))
+
+
 def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``(doc_id, class_id)`` for every row of ``docs (doc_id, text)``."""
     spark = docs.sparkSession
@@ -242,8 +258,8 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     found = connected_components(links, "id", "other", work_dir=f"{folder}/classes-0")
     # Four standard deviations below the places in which texts of the wanted similarity agree.
     least = int(_PLACES * similarity - 4 * (_PLACES * similarity * (1 - similarity)) ** 0.5)
-    # Hubs first: they join further groups of the bucket, whose members then need no comparison.
-    for turn, hubs in ((1, True), (2, False)):
+    # Nearest partners first: they join further groups of a bucket, whose members then need no comparison.
+    for turn, nearest in ((1, True), (2, False)):
         classes = found.select(F.col("node").alias("id"), F.col("component").alias("own"))
         core = save(centre.withColumnRenamed("other", "id").join(classes, "id", "left")
                     .select("bucket", F.coalesce("own", "id").alias("core")), f"cores-{turn}")
@@ -252,9 +268,9 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
                    .withColumn("asks", F.col("own") != F.col("core")).drop("core"), f"own-{turn}")
         open_buckets = save(own.where("asks").groupBy("bucket").agg(F.count(F.lit(1)).alias("asking")), f"open-{turn}")
         rows = own.join(open_buckets, "bucket").join(signed.select("id", "sketch"), "id")
-        more = save(_alike(_alike_signatures(rows, least, hubs), texts, similarity), f"links-{turn}")
-        links = links.unionByName(more)
-        found = connected_components(links, "id", "other", work_dir=f"{folder}/classes-{turn}")
+        more = save(_alike(_alike_signatures(rows, least, nearest), texts, similarity), f"links-{turn}")
+        if not more.isEmpty():
+            found = save(_join_classes(found, more, f"{folder}/classes-{turn}"), f"found-{turn}")
     return (copies.join(found.withColumnRenamed("node", "copy_of"), "copy_of", "left")
             .select("doc_id", F.coalesce("component", "copy_of").alias("class_id")))
 

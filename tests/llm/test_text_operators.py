@@ -156,7 +156,7 @@ def test_cells_compare_every_pair_once(monkeypatch, spark):
     made = spark.createDataFrame(rows, "bucket long, id long, own long, asks boolean, n long, asking long, sketch array<long>")
     want = {(a, b) for a in range(60) for b in range(a + 1, 60)
             if a % 20 != b % 20 and (sketch[a] == sketch[b]).sum() >= 80}
-    found = near_copies._alike_signatures(made, 80, hubs=False).collect()
+    found = near_copies._alike_signatures(made, 80, nearest=False).collect()
     assert len(found) == len(want) > 100 and {(r.id, r.other) for r in found} == want
 
 
