@@ -1,15 +1,19 @@
-"""Benchmark decontamination: rare n-gram seeds, then local alignment.
+"""Benchmark decontamination: word-pair seeds, then local alignment.
 
-Test items are cut into three-word n-grams, whose frequency among all documents
-is counted first.  In every stretch of ``STRETCH`` n-grams the rarest is a
-seed, so a copy with an edit here and there still holds one.  A document that
-holds a seed is aligned with the item around that place by the Smith-Waterman
-algorithm over words; the score is the share of the best one, in which every
-word of the item matches in order.
+A document is aligned with a test item by the Smith-Waterman algorithm over
+words; the score is the share of the best one, in which every word of the item
+matches in order.  Every pair of neighbouring words of an item is a seed.  It
+is met where a document has the two words in order, with at most one other word
+between them.
 
-Both steps run inside the scan of the documents: items go to the tasks in
-blocks of at most ``BLOCK_BYTES`` of text, nothing else is shuffled than one
-count per n-gram and the matches.
+Places with too few seeds for ``LEAST_SCORE`` are not aligned, and no copy is
+lost by that.  A changed or missing word costs 3 of an item's 2 n points and
+undoes two pairs; an added word costs 1, and it takes two to undo a pair; a word
+beyond the copy's ends costs 2 and undoes one.  No edit undoes more than two
+pairs for 3 points, so a copy with half of the points keeps n / 3 - 1 pairs.
+
+All this happens inside one scan of the documents: items go to the tasks in
+blocks of at most ``BLOCK_BYTES`` of text, and only the matches come out.
 
 Defined results: null and empty texts match nothing; items of fewer than
 ``LEAST_WORDS`` words are too common to be evidence and match nothing; repeated
@@ -25,50 +29,42 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registry_engine.llm.words import gather, hash_words, ngrams, sorted_distinct, text_blocks
+from registry_engine.llm.words import Words, gather, hash_words, mix, sorted_distinct, text_blocks
 from registry_engine.session import read_table
 
-SEED_WORDS = 3
-STRETCH = 6
 LEAST_WORDS = 8
 LEAST_SCORE = 0.5
 BLOCK_BYTES = 16_000_000
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
-_BAND = 16                  # seeds on diagonals this near share one alignment
 _CELLS = 2_000_000          # cells of alignment rows held at once
 
 
+def word_pairs(words: Words, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(hash, index of first word)`` of every two words of one text that are ``step`` apart."""
+    index = np.flatnonzero(words.doc[step:] == words.doc[:-step])
+    with np.errstate(over="ignore"):
+        return mix(words.hash[index] * np.uint64(3) + words.hash[index + step]), index
+
+
 @dataclass
 class TestItems:
-    """Word hashes of a block of test items, and their n-grams."""
+    """Word hashes of a block of test items, and their pairs of neighbouring words."""
 
     item_id: np.ndarray
     word: np.ndarray         # of all items end to end
     first: np.ndarray        # index of an item's first word; one entry more than items
-    gram: np.ndarray         # n-gram hashes in order
-    gram_item: np.ndarray
-    gram_at: np.ndarray      # place of an n-gram's first word within its item
+    pair: np.ndarray         # hashes of word pairs in order
+    pair_at: np.ndarray      # index of a pair's first word
+    pair_item: np.ndarray
 
     @classmethod
     def of(cls, item_ids: list[int], texts: list[str]) -> TestItems:
         words = hash_words(pa.array(texts, pa.string()))
-        item, gram, index = ngrams(words, SEED_WORDS)
-        long = np.diff(words.first)[item] >= LEAST_WORDS
-        order = np.argsort(gram[long], kind="stable")
-        item, gram, index = item[long][order], gram[long][order], index[long][order]
-        return cls(np.array(item_ids), words.hash, words.first, gram, item, index - words.first[item])
-
-    def seeds(self, held_by: np.ndarray) -> TestItems:
-        """Only the rarest n-gram of every stretch; ``held_by`` counts documents per n-gram."""
-        order = np.lexsort((self.gram_at, self.gram_item))
-        item, count = self.gram_item[order], held_by[order]
-        keep = np.zeros(len(order), bool)
-        for k in range(len(order)):     # the n-grams of one block of items
-            if k + STRETCH <= len(order) and item[k + STRETCH - 1] == item[k]:
-                keep[k + int(count[k:k + STRETCH].argmin())] = True
-        chosen = np.sort(order[keep])
-        return TestItems(self.item_id, self.word, self.first, self.gram[chosen],
-                         self.gram_item[chosen], self.gram_at[chosen])
+        pair, index = word_pairs(words, 1)
+        long = np.diff(words.first)[words.doc[index]] >= LEAST_WORDS
+        order = np.argsort(pair[long], kind="stable")
+        index = index[long][order]
+        return cls(np.array(item_ids), words.hash, words.first, pair[long][order], index, words.doc[index])
 
 
 def _found(grams: np.ndarray, among: np.ndarray) -> np.ndarray:
@@ -95,33 +91,66 @@ def alignment_scores(item: np.ndarray, window: np.ndarray) -> np.ndarray:
     return best
 
 
+def _places(words: Words, items: TestItems) -> np.ndarray:
+    """Rows ``(item, text, part)`` of the places that hold enough of an item's pairs.
+
+    A copy of n words spans at most ``reach`` words of the text.  Parts begin every
+    ``reach`` words and are twice as long, so one of them holds the whole copy.
+    """
+    size = np.diff(items.first)
+    reach = _reach(size)
+    most = len(items.word) + 1
+    keys = []
+    for step in (1, 2):
+        pair, index = word_pairs(words, step)
+        hit = _found(pair, items.pair)
+        pair, index = pair[hit], index[hit]
+        low, high = (np.searchsorted(items.pair, pair, side) for side in ("left", "right"))
+        seed, index = gather(low, high - low), np.repeat(index, high - low)
+        doc = words.doc[index]
+        part = (index - words.first[doc]) // reach[items.pair_item[seed]]
+        for before in (0, 1):
+            inside = part >= before
+            # The text's first word index makes parts of different texts differ.
+            at = words.first[doc[inside]] + doc[inside] + part[inside] - before
+            keys.append(at * most + items.pair_at[seed[inside]])
+    at, place = np.divmod(sorted_distinct(np.concatenate(keys)), most)
+    item = np.searchsorted(items.first, place, side="right") - 1
+    new = np.flatnonzero(np.concatenate([[True], (at[1:] != at[:-1]) | (item[1:] != item[:-1])])[:len(at)])
+    held = np.diff(np.append(new, len(at)))
+    at, item = at[new], item[new]
+    lost = 2 * size[item] * (1 - LEAST_SCORE) * 2 / 3
+    enough = held >= np.maximum(np.ceil(size[item] - 1 - lost - 1e-6), 1)
+    at, item = at[enough], item[enough]
+    start = words.first + np.arange(len(words.first))
+    doc = np.searchsorted(start, at, side="right") - 1
+    return np.stack([item, doc, at - start[doc]], 1)
+
+
+def _reach(size: np.ndarray) -> np.ndarray:
+    """Words that a copy of an item can span: its own, and as many more as the score allows."""
+    return np.maximum(size + np.ceil(2 * size * (1 - LEAST_SCORE)).astype(np.int64), 1)
+
+
 def find_copies(texts: pa.Array, items: TestItems) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(row, item, score)`` of the texts that hold an item, the best place of each."""
     words = hash_words(texts)
-    doc, gram, index = ngrams(words, SEED_WORDS)
-    hit = _found(gram, items.gram)
-    doc, gram, index = doc[hit], gram[hit], index[hit]
-    low, high = (np.searchsorted(items.gram, gram, side) for side in ("left", "right"))
-    seed = gather(low, high - low)
-    doc, index = np.repeat(doc, high - low), np.repeat(index, high - low)
-    item, diagonal = items.gram_item[seed], index - items.gram_at[seed]
-    place = np.unique(np.stack([item, doc, diagonal // _BAND], 1), axis=0) if len(item) else np.zeros((0, 3), int)
+    place = _places(words, items)
     size = np.diff(items.first)[place[:, 0]]
     order = np.argsort(size, kind="stable")
     place, size = place[order], size[order]
+    reach = _reach(size)
     score = np.zeros(len(place))
     at = 0
     while at < len(place):
         stop = at + 1
-        while stop < len(place) and (stop - at) * (size[stop] * 5 // 4 + 4 * _BAND) < _CELLS:
+        while stop < len(place) and (stop - at) * 2 * reach[stop] < _CELLS:
             stop += 1
         part, length = place[at:stop], size[at:stop]
-        wide = int(length[-1])
-        own = _window(items.word, items.first[part[:, 0]], length, wide)
-        slack = wide // 8 + _BAND
-        begin = np.maximum(part[:, 2] * _BAND - slack, words.first[part[:, 1]])
-        end = np.minimum(part[:, 2] * _BAND + _BAND + length + slack, words.first[part[:, 1] + 1])
-        score[at:stop] = alignment_scores(own, _window(words.hash, begin, end - begin, wide + 2 * slack + _BAND))
+        own = _window(items.word, items.first[part[:, 0]], length, int(length[-1]))
+        begin = words.first[part[:, 1]] + part[:, 2] * reach[at:stop]
+        end = np.minimum(begin + 2 * reach[at:stop], words.first[part[:, 1] + 1])
+        score[at:stop] = alignment_scores(own, _window(words.hash, begin, end - begin, int((end - begin).max())))
         at = stop
     score /= np.maximum(size * _MATCH, 1)
     order = np.lexsort((-score, place[:, 0], place[:, 1]))
@@ -137,29 +166,6 @@ def _window(values: np.ndarray, start: np.ndarray, size: np.ndarray, width: int)
     return np.where(inside, values[np.minimum(start[:, None] + step, len(values) - 1)], np.uint64(0))
 
 
-def _gram_counts(docs: DataFrame, grams: np.ndarray) -> np.ndarray:
-    """For every ordered n-gram: how many documents hold it."""
-    shared = docs.sparkSession.sparkContext.broadcast(grams)
-
-    def rows(batches):
-        counts = np.zeros(len(shared.value), np.int64)
-        for batch in batches:
-            for _, texts in text_blocks(batch.column("text")):
-                doc, gram, _ = ngrams(hash_words(texts), SEED_WORDS)
-                hit = _found(gram, shared.value)
-                at = np.searchsorted(shared.value, gram[hit])
-                counts += np.bincount(sorted_distinct(doc[hit] * len(counts) + at) % max(1, len(counts)),
-                                      minlength=len(counts))
-        held = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts[held])], ["at", "n"])
-
-    out = np.zeros(len(grams), np.int64)
-    for row in (docs.select("text").mapInArrow(rows, "at long, n long").groupBy("at").agg(F.sum("n").alias("n"))
-                .toLocalIterator()):
-        out[row["at"]] = row["n"]
-    return out
-
-
 def benchmark_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, score)``: every document that holds a test item, whole or edited."""
     tests = benchmark.where(F.col("text").isNotNull()).select("item_id", "text")
@@ -169,10 +175,7 @@ def benchmark_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for block in range(blocks):
         rows = (tests.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
                 .orderBy("item_id", "text").collect())
-        items = TestItems.of([r["item_id"] for r in rows], [r["text"] for r in rows])
-        grams = sorted_distinct(items.gram)
-        items = items.seeds(_gram_counts(docs, grams)[np.searchsorted(grams, items.gram)])
-        found = _matches(docs, items)
+        found = _matches(docs, TestItems.of([r["item_id"] for r in rows], [r["text"] for r in rows]))
         out = found if out is None else out.unionByName(found)
     return out
 

@@ -189,6 +189,31 @@ def test_benchmark_items_are_found_whole_and_edited(spark, prose, odd_docs, no_d
     assert decontaminate.benchmark_copies(table(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_every_copy_with_half_of_the_score_is_found(prose):
+    """Edited copies against an alignment of every item with the whole text; edits are made up for the test."""
+    items = [prose(700 + i, 8 + i) for i in range(30)]
+    rng, texts = random.Random(11), []
+    for i, item in enumerate(items):
+        words = item.split()
+        middle = words[:len(words) // 2] + ["changed"] + words[len(words) // 2 + 1:]
+        third = [w if k % 3 < 2 else f"other{k}" for k, w in enumerate(words)]
+        spread = [x for k, w in enumerate(words) for x in (w, f"more{k}")][:-1]
+        mixed = [x for w in words for x in rng.choice([[w], [w], [w], [w, "more"], ["other"], []])]
+        texts += [f"{prose(800 + i, 70)} {' '.join(copy)} {prose(900 + i, 50)}" for copy in (middle, third, spread, mixed)]
+    made = decontaminate.TestItems.of(list(range(30)), items)
+    words = decontaminate.hash_words(pa.array(texts))
+    want = {}
+    for item in range(30):
+        own = np.tile(made.word[made.first[item]:made.first[item + 1]], (len(texts), 1))
+        whole = decontaminate._window(words.hash, words.first[:-1], np.diff(words.first), int(np.diff(words.first).max()))
+        for row, score in enumerate(decontaminate.alignment_scores(own, whole) / (2 * own.shape[1])):
+            if score >= 0.5:
+                want[row, item] = score
+    assert all((4 * i + k, i) in want for i in range(30) for k in (0, 2))
+    row, item, score = decontaminate.find_copies(pa.array(texts), made)
+    assert dict(zip(zip(row.tolist(), item.tolist()), score)) == pytest.approx(want)
+
+
 # Placement and search -----------------------------------------------------------
 
 def test_shards_are_even_and_numbered_without_gaps(spark, prose, odd_docs, no_docs):
