@@ -15,9 +15,11 @@ pairs for 3 points, so a copy with half of the points keeps n / 3 - 1 pairs.
 All this happens inside one scan of the documents: items go to the tasks in
 blocks of at most ``BLOCK_BYTES`` of text, and only the matches come out.
 
-Defined results: null and empty texts match nothing; items of fewer than
-``LEAST_WORDS`` words are too common to be evidence and match nothing; repeated
-items each match; extra columns take no part.
+Items of fewer than ``ALIGNED_WORDS`` words say too little once edited: they match
+where a text has exactly their words in a row, with score 1.
+
+Defined results: null and wordless texts and items match nothing; repeated items
+each match; extra columns take no part.
 """
 
 from __future__ import annotations
@@ -29,10 +31,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registry_engine.llm.words import Words, gather, hash_words, mix, sorted_distinct, text_blocks
+from registry_engine.llm.words import Words, gather, hash_words, mix, ngrams, sorted_distinct, text_blocks
 from registry_engine.session import read_table
 
-LEAST_WORDS = 8
+ALIGNED_WORDS = 8
 LEAST_SCORE = 0.5
 BLOCK_BYTES = 16_000_000
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
@@ -56,15 +58,23 @@ class TestItems:
     pair: np.ndarray         # hashes of word pairs in order
     pair_at: np.ndarray      # index of a pair's first word
     pair_item: np.ndarray
+    short: dict[int, tuple[np.ndarray, np.ndarray]]     # per number of words: hashes in order, items
 
     @classmethod
     def of(cls, item_ids: list[int], texts: list[str]) -> TestItems:
         words = hash_words(pa.array(texts, pa.string()))
         pair, index = word_pairs(words, 1)
-        long = np.diff(words.first)[words.doc[index]] >= LEAST_WORDS
+        long = np.diff(words.first)[words.doc[index]] >= ALIGNED_WORDS
         order = np.argsort(pair[long], kind="stable")
         index = index[long][order]
-        return cls(np.array(item_ids), words.hash, words.first, pair[long][order], index, words.doc[index])
+        short = {}
+        for size in range(1, ALIGNED_WORDS):
+            item, gram, _ = ngrams(words, size)
+            whole = np.diff(words.first)[item] == size
+            if whole.any():
+                by_hash = np.argsort(gram[whole], kind="stable")
+                short[size] = gram[whole][by_hash], item[whole][by_hash]
+        return cls(np.array(item_ids), words.hash, words.first, pair[long][order], index, words.doc[index], short)
 
 
 def _found(grams: np.ndarray, among: np.ndarray) -> np.ndarray:
@@ -156,7 +166,21 @@ def find_copies(texts: pa.Array, items: TestItems) -> tuple[np.ndarray, np.ndarr
     order = np.lexsort((-score, place[:, 0], place[:, 1]))
     place, score = place[order], score[order]
     keep = (score >= LEAST_SCORE) & np.concatenate([[True], (place[1:, :2] != place[:-1, :2]).any(1)])[:len(place)]
-    return place[keep, 1], place[keep, 0], score[keep]
+    exact = _short_copies(words, items)
+    return (np.append(place[keep, 1], exact[:, 0]), np.append(place[keep, 0], exact[:, 1]),
+            np.append(score[keep], np.ones(len(exact))))
+
+
+def _short_copies(words: Words, items: TestItems) -> np.ndarray:
+    """Distinct rows ``(text, item)`` of the short items whose words a text has in a row."""
+    found = [np.zeros(0, np.int64)]
+    for size, (whole, item) in items.short.items():
+        doc, gram, _ = ngrams(words, size)
+        hit = _found(gram, whole)
+        doc, gram = doc[hit], gram[hit]
+        low, high = (np.searchsorted(whole, gram, side) for side in ("left", "right"))
+        found.append(sorted_distinct(np.repeat(doc, high - low) * len(items.first) + item[gather(low, high - low)]))
+    return np.stack(np.divmod(np.concatenate(found), len(items.first)), 1)
 
 
 def _window(values: np.ndarray, start: np.ndarray, size: np.ndarray, width: int) -> np.ndarray:

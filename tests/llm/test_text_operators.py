@@ -214,6 +214,13 @@ def test_every_copy_with_half_of_the_score_is_found(prose):
     assert dict(zip(zip(row.tolist(), item.tolist()), score)) == pytest.approx(want)
 
 
+def test_short_benchmark_items_match_word_for_word():
+    items = decontaminate.TestItems.of([0, 1, 2, 3, 4], ["Who wrote Faust?", "who wrote faust", "Why?", "", "!"])
+    texts = ["Tell me: who wrote Faust? Who wrote Faust!", "who wrote the Faust", "say why", None, "", "wrote Faust"]
+    row, item, score = decontaminate.find_copies(pa.array(texts), items)
+    assert sorted(zip(row.tolist(), item.tolist(), score.tolist())) == [(0, 0, 1.0), (0, 1, 1.0), (2, 2, 1.0)]
+
+
 # Placement and search -----------------------------------------------------------
 
 def test_shards_are_even_and_numbered_without_gaps(spark, prose, odd_docs, no_docs):
