@@ -78,19 +78,19 @@ class LanguageModel:
         pieces = [data[i:i + PIECE_BYTES] for i in range(0, len(data), PIECE_BYTES)]
         return np.array([sum(len(c.compress(x)) for x in pieces) for c in self._compressors[thorough]])
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """``(language, margin)``: by how much more the second best dictionary takes."""
+    def predict(self, text: str | None) -> tuple[str, float, int]:
+        """``(language, margin, size)``: by how much more the second best dictionary takes, and what the best takes."""
         if not self.languages or text is None or not _LETTER.search(text):
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, 0
         if len(self.languages) == 1:
-            return self.languages[0], 1.0
+            return self.languages[0], 1.0, 0
         data, margin = letters_of(text), 0.0
         for thorough in (False, True):
             if margin < NARROW:
                 sizes = self.sizes(data, thorough)
                 best = int(sizes.argmin())
                 margin = float((np.delete(sizes, best).min() - sizes[best]) / sizes[best])
-        return self.languages[best], margin
+        return self.languages[best], margin, int(sizes[best])
 
 
 def fit_languages(docs: DataFrame, label: str = "lang", per_language: int = PER_LANGUAGE,
@@ -112,23 +112,23 @@ def fit_languages(docs: DataFrame, label: str = "lang", per_language: int = PER_
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred``, ``margin`` and ``score`` (replaced where they exist)."""
-    added = ("lang_pred", "margin", "score")
+    """``docs`` with ``lang_pred``, ``margin``, ``packed_bytes`` and ``score`` (replaced where they exist)."""
+    added = ("lang_pred", "margin", "packed_bytes", "score")
     keep = [c for c in docs.columns if c not in added]
     at = keep.index("text")
 
     def rows(batches):
         for batch in batches:
             found = [model.predict(t.as_py()) for t in batch.column(at)]
-            margin = np.array([m for _, m in found], np.float64)
-            known = np.array([x != UNKNOWN for x, _ in found], bool)
+            margin = np.array([m for _, m, _ in found], np.float64)
+            known = np.array([x != UNKNOWN for x, _, _ in found], bool)
             score = np.where(known, 1 / (1 + np.exp(-np.minimum(SHARPNESS * margin, 30))), 0.0)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([x for x, _ in found], pa.string()),
-                 pa.array(margin), pa.array(score)], [*keep, *added])
+                [*batch.columns, pa.array([x for x, _, _ in found], pa.string()),
+                 pa.array(margin), pa.array([n for _, _, n in found], pa.int64()), pa.array(score)], [*keep, *added])
 
     schema = (docs.select(*keep).schema.add("lang_pred", "string").add("margin", "double")
-              .add("score", "double"))
+              .add("packed_bytes", "long").add("score", "double"))
     return docs.select(*keep).mapInArrow(rows, schema)
 
 
@@ -141,7 +141,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents whose language is recognised with a clear margin, columns unchanged."""
+    """The documents in a known language, columns unchanged.
+
+    Sizes are whole bytes, so a text must take ``1 / REJECT_BELOW`` of them before a narrow
+    margin says anything; shorter texts stay if they have a letter.
+    """
     found = predict_languages(docs.select("doc_id", "text"), fit_languages(docs))
-    rejected = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("margin") < REJECT_BELOW))
+    unclear = (F.col("margin") < REJECT_BELOW) & (F.col("packed_bytes") * REJECT_BELOW >= 1)
+    rejected = found.where((F.col("lang_pred") == UNKNOWN) | unclear)
     return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)

@@ -95,6 +95,16 @@ def test_languages_are_told_apart_and_odd_rows_are_unknown(spark, prose, odd_doc
     assert {r.lang_pred for r in language.predict_languages(docs.limit(2), unlearned).collect()} == {"und"}
 
 
+def test_short_texts_with_letters_are_kept(spark, prose):
+    stems = {"aa": "ba de fi go lu ma", "bb": "sch ung ver cht ein tz", "cc": "eau oux tre ça lle oi"}
+    texts = [prose(i, 80, s) for i, s in enumerate([*stems.values()] * 20)]
+    rows = [(i, t, [*stems][i % 3]) for i, t in enumerate(texts)]
+    rows += [(100, "x", None), (101, "Ok ok!", None), (102, "ba", None), (103, "12 34", None), (104, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in language.keep_known_languages(spark, docs, "").collect()}
+    assert kept == {*range(60), 100, 101, 102}
+
+
 # Copies -----------------------------------------------------------------------
 
 def test_similarity_equals_its_definition(prose):
