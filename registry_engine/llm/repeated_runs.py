@@ -1,14 +1,14 @@
-"""Removal of repeated runs of lines by winnowing.
-
-A text is read as units: lines, parted further after a sentence's end.  A run
-is the shortest row of units from a place on that holds ``RUN_WORDS`` words,
-and its hash stands for it.  Of all runs that begin within ``WINDOW_WORDS``
-words of each other the one with the smallest hash is a fingerprint, so any
-two texts that share a passage of the two lengths together (and a unit more)
-share a fingerprint in it (Schleimer, Wilkerson and Aiken, "Winnowing", 2003).
-Documents with a fingerprint met elsewhere are matched at every place: the
-match grows both ways from the fingerprint for as long as the runs repeat.
-The first occurrence, by ``doc_id`` and place, stays; later ones are deleted.
+"""Removal of repeated passages by winnowing.
+
+A run is ``RUN_WORDS`` words in a row, wherever they stand in their lines and
+sentences.  Of ``WINDOW_WORDS`` runs that begin one word after the other, the one
+with the smallest hash is a fingerprint, so any two texts that share a passage
+of the two lengths together share a fingerprint in it (Schleimer, Wilkerson and
+Aiken, "Winnowing", 2003).  A fingerprint met elsewhere is matched with its first
+occurrence, by ``doc_id`` and place.  The match grows word by word both ways.
+The next fingerprint of a longer passage begins before the growth ends, so
+the passage is matched from its first word to its last.  The first occurrence
+stays; later ones are deleted.
 
 Everything is a DataFrame operation.  A run met many times is compared with
 its first occurrence only, found by a partial aggregation, so the work grows
@@ -16,7 +16,8 @@ with the text and not with the square of a group of copies.
 
 Defined results: every row stays, at worst with an empty text; null and empty
 texts, and rows whose ``doc_id`` is null or not unique, are unchanged; shorter
-repeats stay; extra columns pass through.
+repeats stay; words that repeat without a break stay once; the blanks after a
+deleted word go with it; extra columns pass through.
 """
 
 from __future__ import annotations
@@ -29,36 +30,66 @@ from registry_engine.session import fresh_dir, read_table
 RUN_WORDS = 20
 WINDOW_WORDS = 8
 BROADCAST_CUTS = 2_000_000      # deletions (32 bytes each) sent to every executor, at most
-_CUT = "\x01"                   # put after every unit before the text is split there
-_AFTER_UNIT = r"(?<=\n)|(?<=[.!?] )"
+_BLANKS = " \t\n\r\f\x0b"
+_PLACE_BITS = (1 << 28) - 1     # of a run's order: its place, below 36 bits of its hash
 
 
 def units(text: Column) -> Column:
-    """The text's units, which keep their blanks and line ends: joined they are the text."""
-    marked = text
-    for end in ("\n", ". ", "! ", "? "):
-        marked = F.replace(marked, F.lit(end), F.lit(end + _CUT))
-    # Splitting at one character is several times faster than at a pattern.
-    return F.when(F.contains(text, F.lit(_CUT)), F.split(text, _AFTER_UNIT)).otherwise(F.split(marked, _CUT))
-
-
-def _runs(docs: DataFrame) -> DataFrame:
-    """``(doc_id, pos, last, run, chosen)`` for every unit with which a whole run begins."""
-    unit = docs.where(F.col("text") != "").select("doc_id", F.posexplode(units(F.col("text"))).alias("pos", "unit"))
-    unit = unit.withColumn("unit", F.btrim("unit", F.lit(" \n")))
-    words = unit.select("doc_id", "pos", F.xxhash64("unit").alias("hash"), F.when(F.col("unit") == "", 0).otherwise(
-        F.octet_length("unit") - F.octet_length(F.replace("unit", F.lit(" "), F.lit(""))) + 1).alias("words"))
-    in_order = Window.partitionBy("doc_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
-    by_word = Window.partitionBy("doc_id").orderBy("at")
-    span = by_word.rangeBetween(0, RUN_WORDS - 1)
-    part = F.when(F.col("words") > 0, F.col("hash").bitwiseAND((1 << 42) - 1)).otherwise(0)
-    placed = words.withColumn("at", F.coalesce(F.sum("words").over(in_order), F.lit(0)))
-    runs = placed.select("doc_id", "pos", "at", F.max("pos").over(span).alias("last"), F.when(
-        (F.col("words") > 0) & (F.sum("words").over(span) >= RUN_WORDS),
-        F.xxhash64("hash", F.sum(part).over(span))).alias("run")).where(F.col("run").isNotNull())
-    least = runs.withColumn("least", F.min("run").over(by_word.rangeBetween(0, WINDOW_WORDS - 1)))
-    return least.select("doc_id", "pos", "last", "run", (F.col("run") == F.max("least").over(
-        by_word.rangeBetween(1 - WINDOW_WORDS, 0))).alias("chosen"))
+    """The text's words, which keep the blanks after them: joined they are the text."""
+    return F.split(text, r"(?<=\s)(?=\S)")
+
+
+def _word_hashes(text: Column) -> Column:
+    """A hash for each of the text's units, without its blanks."""
+    return F.transform(F.split(F.rtrim(text, F.lit(_BLANKS)), r"\s+"), lambda word: F.xxhash64(word))
+
+
+def _from(values: str, place: int) -> Column:
+    return F.slice(values, place + 1, F.size(values))
+
+
+def _fingerprints(docs: DataFrame) -> DataFrame:
+    """``(doc_id, at, run)``: the chosen runs and the places of their first words."""
+    found = (docs.where(F.col("doc_id").isNotNull() & (F.col("text") != ""))
+             .select("doc_id", _word_hashes(F.col("text")).alias("part")).where(F.size("part") >= RUN_WORDS))
+    # Runs of 1, 2, 4, ... words are joined to the wanted length.
+    width, done = 1, 0
+    while done < RUN_WORDS:
+        if RUN_WORDS & width:
+            longer = F.zip_with("run", _from("part", done), lambda a, b: F.xxhash64(a, b)) if done else F.col("part")
+            found, done = found.withColumn("run", longer), done + width
+        if done < RUN_WORDS:
+            found = found.withColumn("part", F.zip_with("part", _from("part", width), lambda a, b: F.xxhash64(a, b)))
+            width *= 2
+    found = found.select("doc_id", F.slice("run", 1, F.size("run") - RUN_WORDS + 1).alias("run"))
+    found = found.withColumn("least", F.transform("run", lambda run, at: run.bitwiseAND(~_PLACE_BITS).bitwiseOR(at.cast("long"))))
+    width = 1
+    while width < WINDOW_WORDS:
+        step = min(width, WINDOW_WORDS - width)
+        found = found.withColumn("least", F.when(F.size("least") > step, F.zip_with(
+            "least", _from("least", step), lambda a, b: F.least(a, b))).otherwise(F.col("least")))
+        width += step
+    place = F.transform(F.array_distinct("least"), lambda x: x.bitwiseAND(_PLACE_BITS).cast("int"))
+    return found.select("doc_id", F.inline(F.transform(place, lambda at: F.struct(
+        at.alias("at"), F.get("run", at).alias("run")))))
+
+
+def _with_edges(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``chosen (doc_id, at, run)`` with the words before, nearest first, and after every run."""
+    places = chosen.groupBy("doc_id").agg(F.collect_list(F.struct("at", "run")).alias("places"))
+    edge = WINDOW_WORDS - 1
+    return (docs.join(places, "doc_id").select("doc_id", "places", _word_hashes(F.col("text")).alias("words"))
+            .select("doc_id", F.inline(F.transform("places", lambda x: F.struct(
+                x["at"].alias("at"), x["run"].alias("run"),
+                F.reverse(F.slice("words", F.greatest(x["at"] - edge, F.lit(0)) + 1, F.least(x["at"], F.lit(edge)))).alias("before"),
+                F.slice("words", x["at"] + RUN_WORDS + 1, F.lit(edge)).alias("after"))))))
+
+
+def _shared(own: str, other: str) -> Column:
+    """How many values two arrays have in common from their beginning on."""
+    same = F.zip_with(own, other, lambda a, b: F.coalesce(a == b, F.lit(False)))
+    differs = F.array_position(same, False).cast("int")
+    return F.when(differs == 0, F.size(own)).otherwise(differs - 1)
 
 
 def repeated_units(docs: DataFrame) -> DataFrame:
@@ -68,21 +99,19 @@ def repeated_units(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     folder = fresh_dir(spark, "runs")
-    _runs(docs).write.parquet(f"{folder}/runs")
-    runs = spark.read.parquet(f"{folder}/runs")
-    fingerprints = runs.where("chosen").select("run", "doc_id")
-    met = fingerprints.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("run")
-    matched = fingerprints.join(met, "run", "left_semi").select("doc_id").distinct()
-    near = runs.select("doc_id", "pos", "last", "run").join(matched, "doc_id", "left_semi")
-    near.write.parquet(f"{folder}/near")
-    near = spark.read.parquet(f"{folder}/near")
-    first = (near.groupBy("run").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count(F.lit(1)).alias("n"))
-             .where("n > 1").select("run", "first"))
-    # Read back, the join has shuffles of its own, which Spark can split at a run met very often.
-    first.write.parquet(f"{folder}/first")
-    first = spark.read.parquet(f"{folder}/first")
-    later = (near.join(first, "run").where(F.struct("doc_id", "pos") > F.col("first"))
-             .select("doc_id", "pos", "last"))
+
+    def save(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    # Read back, a join has shuffles of its own, which Spark can split at a run met very often.
+    chosen = save(_fingerprints(docs), "chosen")
+    met = save(chosen.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("run"), "met")
+    near = save(_with_edges(docs, chosen.join(met, "run", "left_semi")), "near")
+    first = save(near.groupBy("run").agg(F.min(F.struct("doc_id", "at", "before", "after")).alias("first")), "first")
+    later = (near.join(first, "run").where(F.struct("doc_id", "at") > F.struct("first.doc_id", "first.at"))
+             .select("doc_id", (F.col("at") - _shared("before", "first.before")).alias("pos"),
+                     (F.col("at") + RUN_WORDS - 1 + _shared("after", "first.after")).alias("last")))
     # Runs that overlap or follow each other are one cut.
     before = Window.partitionBy("doc_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
     until = Window.partitionBy("doc_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)

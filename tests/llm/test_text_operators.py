@@ -184,6 +184,17 @@ def test_repeated_passages_stay_once(spark, prose, odd_docs, no_docs):
     assert repeated_runs.remove_repeated_runs(no_docs).count() == 0
 
 
+def test_repeated_passages_go_from_their_first_word_to_their_last(spark, prose):
+    """The passages begin and end inside sentences; one is a single long sentence."""
+    for shared in (" ".join(prose(7, 80).split()[3:63]), prose(8, 30).replace(".", ""), prose(9, 45).replace(".", "\n")):
+        texts = [f"start{i} {prose(200 + i, 40)} so{i} {shared} and{i} {prose(300 + i, 40)}" for i in range(6)]
+        found = {r.doc_id: r for r in repeated_runs.remove_repeated_runs(table(spark, texts)).collect()}
+        assert found[0].text == texts[0]
+        for i in range(1, 6):
+            assert found[i].text == texts[i].replace(shared + " ", "")
+            assert found[i].removed_units == len(shared.split())
+
+
 def test_benchmark_items_are_found_whole_and_edited(spark, prose, odd_docs, no_docs):
     items = [prose(500 + i, 40) for i in range(5)]
     words = items[1].split()
