@@ -281,6 +281,10 @@ def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of every class of near-copies, columns unchanged."""
-    kept = near_copy_classes(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """The document with the smallest id of every class of near-copies, columns unchanged.
+
+    Rows without an id stay, as no id is smaller or larger than theirs.
+    """
+    first = F.bool_or(F.col("doc_id") == F.col("class_id"))
+    copies = near_copy_classes(docs).groupBy("doc_id").agg(first.alias("first")).where("not first").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)

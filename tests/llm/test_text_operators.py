@@ -134,6 +134,13 @@ def test_near_copies_share_a_class(spark, prose, odd_docs, no_docs):
     assert near_copies.near_copy_classes(no_docs).count() == 0
 
 
+def test_one_of_each_class_stays_and_rows_without_id_too(spark, prose):
+    texts = [(1, prose(1, 60)), (2, prose(1, 60)), (3, prose(2, 60)), (None, prose(1, 60)), (None, prose(3, 60)), (None, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    kept = near_copies.keep_one_of_each(spark, docs, "").collect()
+    assert sorted(map(str, kept)) == sorted(str(r) for r in docs.collect() if r.doc_id != 2)
+
+
 def test_no_link_is_lost_between_texts_unlike_their_centre(spark, prose):
     """Chains of edits: neighbours are near-copies, ends are not, and two chains share passages."""
     texts = []
