@@ -14,7 +14,7 @@ Queries go to the tasks in blocks of at most ``QUERY_BLOCK`` vectors; a task
 holds one block of rows at a time.
 
 Defined results: null and zero vectors, and those with null or non-finite
-components, take no part; equal scores go to the smaller id; fewer candidates
+components, take no part; vectors are compared with those of their own length; equal scores go to the smaller id; fewer candidates
 than wanted are all returned; an empty table gives no rows.
 """
 
@@ -46,19 +46,22 @@ def chi_square_quantile(p: float, degrees: int) -> float:
     return high
 
 
-def usable_vectors(ids: pa.Array, vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and a matrix of the rows that can be compared, in order of their ids."""
+def usable_vectors(ids: pa.Array, vectors: pa.Array) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Per length of vector: ids and a matrix of the rows that can be compared, in order of their ids."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
     sizes = np.asarray(pc.fill_null(pc.list_value_length(vectors), 0))
-    width = int(sizes.max()) if len(sizes) else 0
-    whole = np.flatnonzero((sizes == width) & (width > 0))
-    chosen = vectors.take(pa.array(whole))
-    matrix = chosen.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(whole), width)
-    fine = np.isfinite(matrix).all(1) & (matrix != 0).any(1)
-    found = np.asarray(ids)[whole][fine]
-    order = np.argsort(found, kind="stable")
-    return found[order], matrix[fine][order]
+    out = {}
+    for width in np.unique(sizes[sizes > 0]).tolist():
+        whole = np.flatnonzero(sizes == width)
+        chosen = vectors.take(pa.array(whole))
+        matrix = chosen.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(whole), width)
+        fine = np.isfinite(matrix).all(1) & (matrix != 0).any(1)
+        found = np.asarray(ids)[whole][fine]
+        order = np.argsort(found, kind="stable")
+        if len(order):
+            out[width] = found[order], matrix[fine][order]
+    return out
 
 
 class ProjectedTree:
@@ -134,31 +137,31 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 5, confidence:
     found = None
     for block in range(blocks):
         part = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow()
-        ids, matrix = usable_vectors(part.column("vec_id").combine_chunks(), part.column("embedding"))
-        part = _search(vectors, ids, matrix, count, stop)
+        wanted = usable_vectors(part.column("vec_id").combine_chunks(), part.column("embedding"))
+        part = _search(vectors, wanted, count, stop)
         found = part if found is None else found.unionByName(part)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
             .select("query_id", "rank", "vec_id", "score"))
 
 
-def _search(vectors: DataFrame, query_ids: np.ndarray, queries: np.ndarray, count: int,
+def _search(vectors: DataFrame, wanted: dict[int, tuple[np.ndarray, np.ndarray]], count: int,
             stop: float) -> DataFrame:
     def rows(batches):
         for batch in batches:
-            ids, matrix = usable_vectors(batch.column("vec_id"), batch.column("embedding"))
-            if not len(ids) or not len(query_ids) or matrix.shape[1] != queries.shape[1]:
-                continue
-            tree = ProjectedTree(ids, matrix, count + 1)
-            place, score = tree.search(queries, count + 1, stop)
-            out = []
-            for q, own in enumerate(query_ids.tolist()):
-                near = [(-s, i) for p, s in zip(place[q].tolist(), score[q].tolist()) if p >= 0
-                        for i in tree.ids[p].tolist() if i != own]
-                out += [(own, i, -s) for s, i in sorted(near)[:count]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([o[0] for o in out], pa.int64()), pa.array([o[1] for o in out], pa.int64()),
-                 pa.array([o[2] for o in out], pa.float64())], ["query_id", "vec_id", "score"])
+            held = usable_vectors(batch.column("vec_id"), batch.column("embedding"))
+            for width in held.keys() & wanted.keys():
+                query_ids, queries = wanted[width]
+                tree = ProjectedTree(*held[width], count + 1)
+                place, score = tree.search(queries, count + 1, stop)
+                out = []
+                for q, own in enumerate(query_ids.tolist()):
+                    near = [(-s, i) for p, s in zip(place[q].tolist(), score[q].tolist()) if p >= 0
+                            for i in tree.ids[p].tolist() if i != own]
+                    out += [(own, i, -s) for s, i in sorted(near)[:count]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([o[0] for o in out], pa.int64()), pa.array([o[1] for o in out], pa.int64()),
+                     pa.array([o[2] for o in out], pa.float64())], ["query_id", "vec_id", "score"])
 
     return vectors.select("vec_id", "embedding").mapInArrow(rows, "query_id long, vec_id long, score double")
 

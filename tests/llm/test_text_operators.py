@@ -285,3 +285,10 @@ def test_neighbours_against_brute_force(spark):
         hits += len({*found[q]} & {*np.lexsort((np.arange(3000), -score))[:5].tolist()})
     assert hits >= 0.9 * 5 * 60 and found[100] == [101, 102, 103, 104, 105]
     assert neighbours.nearest(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_vectors_of_every_length_find_their_own_kind(spark):
+    rows = [(i, [1.0, i / 10, 0.5]) for i in range(6)] + [(10 + i, [1.0, i / 10, 0.5, 2.0]) for i in range(3)] + [(20, [1.0] * 9)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest(vectors, vectors).collect()}
+    assert found == {(a, b) for a, x in rows for b, y in rows if a != b and len(x) == len(y)}
