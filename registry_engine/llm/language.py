@@ -7,8 +7,10 @@ language repeats that language's words and endings, which the dictionary
 already holds.  A narrow margin between the best two means that the text is
 in none of the known languages, or in several at once.
 
-The dictionaries are built from at most ``PER_LANGUAGE`` documents of each of
-the ``MAX_LANGUAGES`` commonest languages; every text is scored as a whole.
+The dictionaries are built from at most ``PER_LANGUAGE`` documents of every
+labelled language; every text is scored as a whole.  Compressors take far more
+memory than dictionaries, so a task holds those of ``LANGUAGE_BLOCK`` languages
+at a time.
 
 Defined results: a null text, or one without a letter, is ``und`` with score
 0; so is every text if nothing could be learned.  Ties go to the language
@@ -26,12 +28,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registry_engine.llm.samples import fold, sample_ids
+from registry_engine.llm.words import text_blocks
 from registry_engine.session import read_table
 
 PER_LANGUAGE = 200          # documents whose text makes a language's dictionary, at most
 EXCERPT_CHARS = 2_000       # text that one such document gives
 DICTIONARY_BYTES = 32_000
-MAX_LANGUAGES = 200
+LANGUAGE_BLOCK = 200        # languages whose compressors are held at once
 PIECE_BYTES = 1_500         # longer pieces would become their own dictionary
 NARROW = 0.05               # relative margins below this are measured again, more thoroughly
 SHARPNESS = 60.0            # turns the relative margin into a score: 1 % gives 0.65
@@ -57,12 +60,12 @@ def _compressor(sample: bytes, strategy: int, min_match: int) -> zstandard.ZstdC
 
 
 class LanguageModel:
-    """Languages with their dictionaries, and the compressor of each (made on first use)."""
+    """Languages with their dictionaries, and the compressors of a block of them (made on first use)."""
 
     def __init__(self, samples: dict[str, bytes]):
         self.samples = dict(sorted(samples.items()))
         self.languages = list(self.samples)
-        self._compressors = None
+        self._made = {}
 
     def __getstate__(self):
         return self.samples
@@ -70,45 +73,69 @@ class LanguageModel:
     def __setstate__(self, samples):
         self.__init__(samples)
 
-    def sizes(self, data: bytes, thorough: bool = False) -> np.ndarray:
-        """Bytes that the whole text takes with every language's dictionary."""
-        if self._compressors is None:
-            self._compressors = [[_compressor(x, *how) for x in self.samples.values()] for how in (
-                (zstandard.STRATEGY_LAZY, 4), (zstandard.STRATEGY_BTLAZY2, 3))]
-        pieces = [data[i:i + PIECE_BYTES] for i in range(0, len(data), PIECE_BYTES)]
-        return np.array([sum(len(c.compress(x)) for x in pieces) for c in self._compressors[thorough]])
-
-    def predict(self, text: str | None) -> tuple[str, float, int]:
+    def _compressors(self, start: int, thorough: bool) -> list[zstandard.ZstdCompressor]:
+        if (start, thorough) not in self._made:
+            # With one block both kinds are kept; with more, those of the last block go.
+            self._made = {k: v for k, v in self._made.items() if k[0] == start}
+            how = (zstandard.STRATEGY_BTLAZY2, 3) if thorough else (zstandard.STRATEGY_LAZY, 4)
+            self._made[start, thorough] = [
+                _compressor(self.samples[x], *how) for x in self.languages[start:start + LANGUAGE_BLOCK]]
+        return self._made[start, thorough]
+
+    def _best_two(self, texts: list[bytes], thorough: bool) -> np.ndarray:
+        """Per text: the best language's place, the bytes that it takes, and those of the second best."""
+        out = np.tile([0.0, np.inf, np.inf], (len(texts), 1))
+        for start in range(0, len(self.languages), LANGUAGE_BLOCK):
+            compressors = self._compressors(start, thorough)
+            for row, data in zip(out, texts):
+                pieces = [data[i:i + PIECE_BYTES] for i in range(0, len(data), PIECE_BYTES)]
+                sizes = np.array([sum(len(c.compress(x)) for x in pieces) for c in compressors], float)
+                at = int(sizes.argmin())
+                second = np.delete(sizes, at).min(initial=np.inf)
+                if sizes[at] < row[1]:
+                    row[:] = start + at, sizes[at], min(row[1], second)
+                else:
+                    row[2] = min(row[2], sizes[at])
+        return out
+
+    def predict(self, texts: list[str | None]) -> list[tuple[str, float, int]]:
         """``(language, margin, size)``: by how much more the second best dictionary takes, and what the best takes."""
-        if not self.languages or text is None or not _LETTER.search(text):
-            return UNKNOWN, 0.0, 0
+        found = [(UNKNOWN, 0.0, 0)] * len(texts)
+        left = [i for i, t in enumerate(texts) if self.languages and t is not None and _LETTER.search(t)]
         if len(self.languages) == 1:
-            return self.languages[0], 1.0, 0
-        data, margin = letters_of(text), 0.0
+            for i in left:
+                found[i] = self.languages[0], 1.0, 0
+            return found
         for thorough in (False, True):
-            if margin < NARROW:
-                sizes = self.sizes(data, thorough)
-                best = int(sizes.argmin())
-                margin = float((np.delete(sizes, best).min() - sizes[best]) / sizes[best])
-        return self.languages[best], margin, int(sizes[best])
-
-
-def fit_languages(docs: DataFrame, label: str = "lang", per_language: int = PER_LANGUAGE,
-                  max_languages: int = MAX_LANGUAGES) -> LanguageModel:
+            best = self._best_two([letters_of(texts[i]) for i in left], thorough)
+            for i, (at, size, second) in zip(left, best.tolist()):
+                found[i] = self.languages[int(at)], (second - size) / size, int(size)
+            left = [i for i in left if found[i][1] < NARROW]
+        return found
+
+
+def _dictionaries(batches):
+    """``(label, sample)`` for rows of a label and its excerpts in order."""
+    for batch in batches:
+        labels, samples = batch.column("label").to_pylist(), []
+        for excerpts in batch.column("excerpts"):
+            held = bytearray()
+            for excerpt in excerpts:
+                if len(held) < DICTIONARY_BYTES:
+                    held += letters_of(excerpt["text"].as_py()) + b" "
+            samples.append(bytes(held[:DICTIONARY_BYTES]))
+        yield pa.RecordBatch.from_arrays([pa.array(labels, pa.string()), pa.array(samples, pa.binary())], ["label", "sample"])
+
+
+def fit_languages(docs: DataFrame, label: str = "lang", per_language: int = PER_LANGUAGE) -> LanguageModel:
     """Build dictionaries from ``docs (doc_id, text, label)``; rows without text or label are left out."""
-    known = docs.where(F.col(label).isNotNull() & F.col("text").isNotNull())
-    common = (known.groupBy(label).count().orderBy(F.desc("count"), label).limit(max_languages)
-              .select(label))
-    chosen = sample_ids(known.join(F.broadcast(common), label), label, per_language)
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .select("label", F.substring("text", 1, EXCERPT_CHARS).alias("text"))
-            .distinct().orderBy("label", F.xxhash64("text")).collect())
-    samples: dict[str, bytearray] = {}
-    for row in rows:
-        held = samples.setdefault(row["label"], bytearray())
-        if len(held) < DICTIONARY_BYTES:
-            held += letters_of(row["text"]) + b" "
-    return LanguageModel({k: bytes(v[:DICTIONARY_BYTES]) for k, v in samples.items() if len(v) >= 8})
+    chosen = sample_ids(docs.where(F.col("text").isNotNull()), label, per_language)
+    excerpt = F.substring("text", 1, EXCERPT_CHARS)
+    rows = (docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(chosen), "doc_id")
+            .groupBy("label").agg(F.array_sort(F.collect_set(F.struct(
+                F.xxhash64(excerpt).alias("order"), excerpt.alias("text")))).alias("excerpts"))
+            .mapInArrow(_dictionaries, "label string, sample binary").collect())
+    return LanguageModel({r["label"]: bytes(r["sample"]) for r in rows if len(r["sample"]) >= 8})
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -116,10 +143,11 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     added = ("lang_pred", "margin", "packed_bytes", "score")
     keep = [c for c in docs.columns if c not in added]
     at = keep.index("text")
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def rows(batches):
         for batch in batches:
-            found = [model.predict(t.as_py()) for t in batch.column(at)]
+            found = [x for _, texts in text_blocks(batch.column(at)) for x in shared.value.predict(texts.to_pylist())]
             margin = np.array([m for _, m, _ in found], np.float64)
             known = np.array([x != UNKNOWN for x, _, _ in found], bool)
             score = np.where(known, 1 / (1 + np.exp(-np.minimum(SHARPNESS * margin, 30))), 0.0)

@@ -95,6 +95,19 @@ def test_languages_are_told_apart_and_odd_rows_are_unknown(spark, prose, odd_doc
     assert {r.lang_pred for r in language.predict_languages(docs.limit(2), unlearned).collect()} == {"und"}
 
 
+def test_every_labelled_language_is_learned(spark, prose):
+    """More languages than are held at once; each has syllables of its own, made up for the test."""
+    letters = "bcdfghjklmnpqrstvwxz"
+    stems = [f"{a}a{b} {b}o{a} {a}{b}i {b}u{a}e" for a in letters for b in letters if a < b][:language.LANGUAGE_BLOCK - 10]
+    stems += [" ".join(x[::-1] for x in s.upper().replace("A", "é").split()) + " ñ" for s in stems[:30]]
+    rows = [(2 * i + k, prose(2 * i + k, 60, s), f"l{i:03}") for i, s in enumerate(stems) for k in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit_languages(docs.where("doc_id % 2 = 0"))
+    assert len(model.languages) == len(stems) > language.LANGUAGE_BLOCK
+    found = language.predict_languages(docs.where("doc_id % 2 = 1"), model).collect()
+    assert np.mean([r.lang_pred == r.lang for r in found]) > 0.95
+
+
 def test_short_texts_with_letters_are_kept(spark, prose):
     stems = {"aa": "ba de fi go lu ma", "bb": "sch ung ver cht ein tz", "cc": "eau oux tre ça lle oi"}
     texts = [prose(i, 80, s) for i, s in enumerate([*stems.values()] * 20)]
