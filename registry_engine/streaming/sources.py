@@ -33,7 +33,9 @@ def table_stream(spark: SparkSession, folder: str, table: str | None = None,
     """
     reader = spark.readStream.schema(schema or layout_schema(table))
     if table is not None:
-        folder = table_path(folder, table)
+        # As a pattern, the path may name a single file too; a plain path must be a folder.
+        path = table_path(folder, table)
+        folder = f"{path[:-1]}[{path[-1]}]"
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

@@ -95,3 +95,14 @@ def test_archive_ingest_survives_restart(spark, small_dir, tmp_path):
     assert got == want
     rows = archive_ingest.read_loaded_table(spark, out, "empresas").count()
     assert rows == want["empresas"][1]
+
+
+def test_stored_table_streams_from_a_file_and_from_a_folder(spark, small_dir, tmp_path):
+    """A snapshot table may be one file or a folder of part files; both stream whole."""
+    folder = tmp_path / "snapshot" / "estabelecimentos.parquet"
+    folder.mkdir(parents=True)
+    split_table(os.path.join(small_dir, "estabelecimentos.parquet"), str(folder), 3)
+    want = Counter({r.uf: r.total for r in
+                    establishments_by_state(jobs.Snapshot(spark, small_dir).estabelecimentos).collect()})
+    for data_dir in (small_dir, str(tmp_path / "snapshot")):
+        assert Counter({r.uf: r.total for r in jobs.streaming_state_counts(spark, data_dir).collect()}) == want
