@@ -5,6 +5,10 @@ dimension that is widest among them, and goes on within both halves until
 every leaf has its share of the bytes.  Shards so hold documents that are
 alike in language, source and length, and nearly the same number of bytes.
 
+Every dimension runs from 0 to 65,535.  A length's place is its logarithm.  Named
+values follow each other in the order of their hashes, each as wide as its
+share of all bytes, so a dimension is wide where large parts of the documents differ.
+
 Medians are found in two passes of a histogram: every dimension is a whole
 number below 2**16, followed by 16 bits of the id's hash, so that a value
 held by a third of all rows can still be cut anywhere.  Only sums per node and
@@ -17,6 +21,7 @@ leave some shards empty.  Extra columns take no part.
 
 from __future__ import annotations
 
+import json
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,14 +31,29 @@ from registry_engine.session import fresh_dir, read_table
 
 BITS = 16
 BINS = 1 << BITS
+NAMED = ("lang", "source")  # dimensions of named values, where the documents have them
 ROWS_A_CHUNK = 5_000        # rows numbered together within a shard
 
 
+def small_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """Rows held by the driver (one for each node of the tree) as a table."""
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")))
+
+
 def category(column: str) -> Column:
-    """A named value's place along its dimension: equal values share one, nulls too."""
+    """A named value's hash, one of 65,536; equal values share one, nulls too."""
     return F.pmod(F.xxhash64(F.coalesce(F.col(column).cast("string"), F.lit("\0"))), F.lit(BINS))
 
 
+def by_share(rows: DataFrame, column: str) -> DataFrame:
+    """``rows`` with the hashes of ``column`` replaced by places along its dimension."""
+    before = Window.orderBy(column).rowsBetween(Window.unboundedPreceding, -1)      # at most 65,536 hashes
+    whole = Window.partitionBy()
+    places = rows.groupBy(column).agg(F.sum("size").alias("bytes")).select(column, F.floor(
+        F.coalesce(F.sum("bytes").over(before), F.lit(0)) / F.sum("bytes").over(whole) * BINS).alias("place"))
+    return rows.join(F.broadcast(places), column).drop(column).withColumnRenamed("place", column)
+
+
 def magnitude(size: Column) -> Column:
     """A length's place along its dimension, by its logarithm (2**40 is at the end)."""
     return F.least(F.lit(BINS - 1), F.floor(F.log2(size) * F.lit(BINS / 40))).cast("long")
@@ -41,12 +61,20 @@ def magnitude(size: Column) -> Column:
 
 def _shown(docs: DataFrame) -> DataFrame:
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
-    places = [category(c) for c in ("lang", "source") if c in docs.columns] + [magnitude(size)]
-    tie = F.pmod(F.xxhash64("doc_id"), F.lit(BINS))
     return docs.select(
         "doc_id", size.alias("size"),
         F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("text_crc32"),
-        F.array(*[p * BINS + tie for p in places]).alias("keys"), F.lit(0).alias("shard"))
+        *[category(c).alias(f"_{c}") for c in NAMED if c in docs.columns])
+
+
+def _placed(shown: DataFrame) -> DataFrame:
+    named = [f"_{c}" for c in NAMED if f"_{c}" in shown.columns]
+    for c in named:
+        shown = by_share(shown, c)
+    tie = F.pmod(F.xxhash64("doc_id"), F.lit(BINS))
+    places = [F.col(c) for c in named] + [magnitude(F.col("size"))]
+    return shown.select("doc_id", "size", "text_crc32", F.array(*[p * BINS + tie for p in places]).alias("keys"),
+                        F.lit(0).alias("shard"))
 
 
 def _cut_at(sums: DataFrame, nodes: DataFrame, before: str | None) -> DataFrame:
@@ -77,14 +105,13 @@ def assign_shards(docs: DataFrame, shards: int | None = None, target_bytes: int
     """
     spark = docs.sparkSession
     folder = fresh_dir(spark, "shards")
-    level = 0
 
-    def save(df: DataFrame) -> DataFrame:
-        path = f"{folder}/level-{level}"
-        df.write.parquet(path)
-        return spark.read.parquet(path)
+    def save(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
 
-    rows = save(_shown(docs))
+    rows = save(_placed(save(_shown(docs), "shown")), "level-0")
+    level = 0
     total, count, dimensions = rows.agg(F.sum("size"), F.count(F.lit(1)), F.max(F.size("keys"))).first()
     if shards is None:
         shards = max(1, math.ceil((total or 0) / target_bytes))
@@ -94,28 +121,28 @@ def assign_shards(docs: DataFrame, shards: int | None = None, target_bytes: int
         stats = rows.groupBy("shard").agg(
             F.sum("size").alias("bytes"),
             *[(F.max(F.col("keys")[d]) - F.min(F.col("keys")[d])).alias(f"width{d}") for d in range(dimensions)])
-        found = [(r["shard"], max(range(dimensions), key=lambda d: (r[f"width{d}"], -d)),
-                  r["bytes"] * (leaves[r["shard"]] // 2) / leaves[r["shard"]], leaves[r["shard"]] // 2)
+        found = [{"shard": r["shard"], "dimension": max(range(dimensions), key=lambda d: (r[f"width{d}"], -d)),
+                  "wanted": r["bytes"] * (leaves[r["shard"]] // 2) / leaves[r["shard"]], "left": leaves[r["shard"]] // 2}
                  for r in stats.collect() if leaves[r["shard"]] > 1]     # one row per node
         if not found:
             break
-        nodes = spark.createDataFrame(found, "shard int, dimension int, wanted double, left int")
+        nodes = small_table(spark, found, "shard int, dimension int, wanted double, left int")
         keyed = (rows.join(F.broadcast(nodes), "shard")
                  .select("shard", "size", F.expr("keys[dimension]").alias("key")))
         coarse = keyed.groupBy("shard", F.shiftright("key", BITS).alias("bin")).agg(F.sum("size").alias("bytes"))
-        middle = spark.createDataFrame(
-            [(r["shard"], r["bin"], r["ahead"]) for r in _cut_at(coarse, nodes, None).collect()],
-            "shard int, coarse long, ahead long")
+        middle = small_table(
+            spark, [{"shard": r["shard"], "coarse": r["bin"], "ahead": r["ahead"]}
+                    for r in _cut_at(coarse, nodes, None).collect()], "shard int, coarse long, ahead long")
         fine = (keyed.join(F.broadcast(middle), "shard").where(F.shiftright("key", BITS) == F.col("coarse"))
                 .groupBy("shard", F.col("key").bitwiseAND(BINS - 1).alias("bin"))
                 .agg(F.sum("size").alias("bytes")))
         cuts = _cut_at(fine, nodes.join(middle, "shard"), "ahead").join(middle, "shard").collect()
-        cut = spark.createDataFrame([(r["shard"], r["coarse"] * BINS + r["bin"]) for r in cuts],
-                                    "shard int, cut long")
+        cut = small_table(spark, [{"shard": r["shard"], "cut": r["coarse"] * BINS + r["bin"]} for r in cuts],
+                          "shard int, cut long")
         split = nodes.join(cut, "shard").select("shard", "dimension", "left", "cut")
         rows = save(rows.join(F.broadcast(split), "shard", "left").withColumn(
             "shard", F.when(F.expr("keys[dimension] > cut"), F.col("shard") + F.col("left"))
-            .otherwise(F.col("shard"))).select("doc_id", "size", "text_crc32", "keys", "shard"))
+            .otherwise(F.col("shard"))).select("doc_id", "size", "text_crc32", "keys", "shard"), f"level-{level}")
         leaves = {k: v for first, n in leaves.items()
                   for k, v in (((first, n // 2), (first + n // 2, n - n // 2)) if n > 1 else ((first, n),))}
     return _numbered(rows, max(1, (count or 0) // (shards * ROWS_A_CHUNK)))

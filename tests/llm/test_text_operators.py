@@ -279,6 +279,15 @@ def test_shards_are_even_and_numbered_without_gaps(spark, prose, odd_docs, no_do
     assert shards.assign_shards(no_docs, target_bytes=1000).count() == 0
 
 
+def test_shards_part_along_the_widest_dimension(spark):
+    """Half of the bytes in either language, all else alike: the first cut parts the languages."""
+    rows = [(i, "x" * 40, "en" if i % 2 else "pt", "one") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = {r.doc_id: r.shard for r in shards.assign_shards(docs, shards=2).collect()}
+    assert len({found[i] for i in range(0, 400, 2)}) == len({found[i] for i in range(1, 400, 2)}) == 1
+    assert set(found.values()) == {0, 1}
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(5)
     centre = rng.standard_normal((40, 32))
