@@ -82,7 +82,10 @@ class Manifest:
     root: str | None
 
     def records(self, length: int) -> DataFrame:
-        """``(address, digest, children)`` of the nodes whose address has ``length`` digits."""
+        """``(address, digest, children, inner)`` of the nodes whose address has ``length`` digits.
+
+        ``inner`` tells whether any child has a record too; the other records hold leaves alone.
+        """
         return self.leaves.sparkSession.read.parquet(f"{self.folder}/records-{length}")
 
 
@@ -104,17 +107,18 @@ def build_manifest(leaves: DataFrame, folder: str | None = None) -> Manifest:
     made = Manifest(addressed, folder, longest, source_digits, None)
     nodes = None
     for length in range(longest, -1, -1):
-        here = addressed.where(F.length("address") == length).select("address", F.col("leaf").alias("digest"))
+        here = addressed.where(F.length("address") == length).select("address", F.col("leaf").alias("digest"),
+                                                                        F.lit(False).alias("inner"))
         if nodes is not None:
-            here = here.unionByName(nodes.select("address", "digest"))
+            here = here.unionByName(nodes.select("address", "digest", F.lit(True).alias("inner")))
         if length == 0:
             found = here.first()
             made.root = found and found["digest"]
             break
         (here.groupBy(F.substring("address", 1, length - 1).alias("address"))       # at most 16 rows a group
          .agg(F.sort_array(F.collect_list(F.struct(F.substring("address", length, 1).alias("digit"),
-                                                   "digest"))).alias("children"))
-         .select("address", F.col("children.digest").alias("children"))
+                                                   "digest"))).alias("children"), F.bool_or("inner").alias("inner"))
+         .select("address", F.col("children.digest").alias("children"), "inner")
          .withColumn("digest", digest(F.array_join("children", "")))
          .write.parquet(f"{folder}/records-{length - 1}"))
         nodes = made.records(length - 1)
@@ -141,10 +145,10 @@ def proofs(manifest: Manifest, requests: DataFrame | None = None) -> DataFrame:
             level = level.join(asked.select(F.substring("above", 1, length).alias("above")).distinct(),
                                "above", "left_semi")
         # Equal subtrees are one record.  Leaves that lie higher than others have none.
-        store = manifest.records(length).select("digest", "children").dropDuplicates(["digest"])
+        store = manifest.records(length).select("digest", "children", "inner").dropDuplicates(["digest"])
         held = level.join(store, "digest").drop("digest")
-        reached = held if reached is None else reached.unionByName(held)
-        level = held.select("*", F.posexplode("children").alias("digit", "digest")).select(
+        reached = held.drop("inner") if reached is None else reached.unionByName(held.drop("inner"))
+        level = held.where("inner").select("*", F.posexplode("children").alias("digit", "digest")).select(
             F.concat("above", F.hex("digit")).alias("above"), "digest", "source_node",
             F.concat("way", F.array(step(F.col("digit")))).alias("way"))
     if reached is None:             # a single document, or none
