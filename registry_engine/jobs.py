@@ -410,7 +410,7 @@ def ingest_folder(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def ingest_extracted(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load a folder of extracted registry files into their tables."""
+    """Load a folder of extracted registry files into ten tables, with an account of every file."""
     return ingest.ingest_extracted(spark, data_dir, output_dir or fresh_dir(spark, "ingest_extracted"))
 
 

@@ -10,6 +10,7 @@ import os
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from registry_engine.plans.ingest import ingest_snapshot
 from registry_engine.schemas import LAYOUTS, route_file_name
@@ -162,9 +163,8 @@ def test_archives_read_by_path(spark, tmp_path):
     (folder / "Vazio.zip").write_bytes(b"")
     archives = src.read_archive_folder(spark, str(tmp_path / "landing"))
     members = src.unpack_archives(archives).collect()
-    # Spark's file listing skips zero-byte files, so the empty archive is not seen.
-    assert sorted(r.member for r in members) == ["X.CNAECSV", "lote/Y.EMPRECSV"]
-    assert all(r.error is None for r in members)
+    assert sorted(r.member for r in members if r.error is None) == ["X.CNAECSV", "lote/Y.EMPRECSV"]
+    assert [(os.path.basename(r.archive), r.member) for r in members if r.error] == [("Vazio.zip", None)]
     records = src.parsed_records(archives)
     assert src.layout_rows(records, "empresas").count() == 2
     assert src.code_table_rows(records).count() == 9
@@ -192,9 +192,13 @@ def test_ingest_extracted_files(spark, tmp_path):
     (src_dir / "LEIAME.pdf").write_bytes(b"%PDF")
     (src_dir / "X.MOTICSV").write_bytes(b'"11";"b";""\n"12";"c"\n')
     out = str(tmp_path / "tables")
-    report = {r.table_name: (r.files, r.rows) for r in ingest_extracted(spark, str(src_dir), out).collect()}
+    (src_dir / "nested" / "Vazio %20.PAISCSV.csv").write_bytes(b"")
+    report = {r.file: (r.table_name, r.rows, r.dropped) for r in ingest_extracted(spark, str(src_dir), out).collect()}
     # The long record whose surplus field is empty is dropped too.
-    assert report == {"cnaes": (1, 9), "empresas": (2, 4), "motivos": (1, 1)}
+    assert report == {"F.K03200$Z.D51213.CNAECSV": ("cnaes", 9, 1), "K3241.K03200Y0.D51213.EMPRECSV": ("empresas", 2, 1),
+                      "nested/K3241.K03200Y1.D51213.EMPRECSV": ("empresas", 2, 1), "X.MOTICSV": ("motivos", 1, 1),
+                      "nested/Vazio %20.PAISCSV.csv": ("paises", 0, 0)}
+    assert [spark.read.parquet(table_path(out, t)).count() for t in ("empresas", "cnaes", "paises")] == [4, 9, 0]
     assert spark.read.parquet(table_path(out, "empresas")).columns == list(LAYOUTS["empresas"])
 
 
@@ -209,6 +213,20 @@ def test_ingest_folder_by_path(spark, tmp_path):
     assert report == {"cnaes": (1, 9), "empresas": (2, 4)}
 
 
+def test_one_large_member_is_split_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(src.zip_records, "_READ_CHUNK", 1 << 12)
+    monkeypatch.setattr(src.zip_records, "PIECE_BYTES", 1 << 14)
+    body = "".join(f'"{i}";"linha\n{i}"\n' for i in range(20_000))
+    archives = spark.createDataFrame([("a.zip", bytearray(make_zip({"X.CNAECSV": body.encode()})))], ARCHIVE_SCHEMA)
+    monkeypatch.setattr(src, "spread_archives", lambda a: a)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        parts = src.parsed_records(archives).where("kind = 'record'").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(parts) > 1 and sum(p["count"] for p in parts) == 20_000
+
+
 def test_extracted_files_splittable_read(spark, tmp_path):
     from registry_engine.sources.csv_files import read_layout_csv
     # Made-up company rows without quoted line breaks, repeated to span several splits.
