@@ -1,14 +1,14 @@
 """Removal of repeated passages by winnowing.
 
 A run is ``RUN_WORDS`` words in a row, wherever they stand in their lines and
-sentences.  Of ``WINDOW_WORDS`` runs that begin one word after the other, the one
-with the smallest hash is a fingerprint, so any two texts that share a passage
-of the two lengths together share a fingerprint in it (Schleimer, Wilkerson and
-Aiken, "Winnowing", 2003).  A fingerprint met elsewhere is matched with its first
-occurrence, by ``doc_id`` and place.  The match grows word by word both ways.
-The next fingerprint of a longer passage begins before the growth ends, so
-the passage is matched from its first word to its last.  The first occurrence
-stays; later ones are deleted.
+sentences.  Of any ``WINDOW_WORDS`` words in a row, the one with the smallest hash
+begins a fingerprint, the run that starts there, so any two texts that share a
+passage of the two lengths together share a fingerprint in it (Schleimer,
+Wilkerson and Aiken, "Winnowing", 2003).  A fingerprint met elsewhere is matched
+with its first occurrence, by ``doc_id`` and place.  Fingerprints of one passage
+overlap or touch, so they join to one match, which grows word by word at both of
+its ends.  The first occurrence stays; later ones of ``LEAST_WORDS`` words or more are
+deleted.
 
 Everything is a DataFrame operation.  A run met many times is compared with
 its first occurrence only, found by a partial aggregation, so the work grows
@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 
 from registry_engine.session import fresh_dir, read_table
 
-RUN_WORDS = 20
-WINDOW_WORDS = 8
-BROADCAST_CUTS = 2_000_000      # deletions (32 bytes each) sent to every executor, at most
+RUN_WORDS = 14                  # not fewer than WINDOW_WORDS, or a passage's fingerprints could leave gaps
+WINDOW_WORDS = 14
+LEAST_WORDS = 20
+BROADCAST_CUTS = 2_000_000      # places or deletions (32 bytes each) sent to every executor, at most
 _BLANKS = " \t\n\r\f\x0b"
 _PLACE_BITS = (1 << 28) - 1     # of a run's order: its place, below 36 bits of its hash
 
@@ -39,9 +40,9 @@ def units(text: Column) -> Column:
     return F.split(text, r"(?<=\s)(?=\S)")
 
 
-def _word_hashes(text: Column) -> Column:
-    """A hash for each of the text's units, without its blanks."""
-    return F.transform(F.split(F.rtrim(text, F.lit(_BLANKS)), r"\s+"), lambda word: F.xxhash64(word))
+def _words(text: Column) -> Column:
+    """The text's units without their blanks."""
+    return F.split(F.rtrim(text, F.lit(_BLANKS)), r"\s+")
 
 
 def _from(values: str, place: int) -> Column:
@@ -49,43 +50,49 @@ def _from(values: str, place: int) -> Column:
 
 
 def _fingerprints(docs: DataFrame) -> DataFrame:
-    """``(doc_id, at, run)``: the chosen runs and the places of their first words."""
+    """``(doc_id, at, run)``: the hashes of the chosen runs and the places of their first words."""
     found = (docs.where(F.col("doc_id").isNotNull() & (F.col("text") != ""))
-             .select("doc_id", _word_hashes(F.col("text")).alias("part")).where(F.size("part") >= RUN_WORDS))
-    # Runs of 1, 2, 4, ... words are joined to the wanted length.
-    width, done = 1, 0
-    while done < RUN_WORDS:
-        if RUN_WORDS & width:
-            longer = F.zip_with("run", _from("part", done), lambda a, b: F.xxhash64(a, b)) if done else F.col("part")
-            found, done = found.withColumn("run", longer), done + width
-        if done < RUN_WORDS:
-            found = found.withColumn("part", F.zip_with("part", _from("part", width), lambda a, b: F.xxhash64(a, b)))
-            width *= 2
-    found = found.select("doc_id", F.slice("run", 1, F.size("run") - RUN_WORDS + 1).alias("run"))
-    found = found.withColumn("least", F.transform("run", lambda run, at: run.bitwiseAND(~_PLACE_BITS).bitwiseOR(at.cast("long"))))
-    width = 1
-    while width < WINDOW_WORDS:
+             .select("doc_id", F.transform(_words(F.col("text")), lambda word: F.xxhash64(word)).alias("words"))
+             .where(F.size("words") >= RUN_WORDS))
+    ordered = F.transform(F.slice("words", F.lit(1), F.size("words") - RUN_WORDS + 1),
+                          lambda word, at: word.bitwiseAND(~_PLACE_BITS).bitwiseOR(at.cast("long")))
+    found, width = found.withColumn("least", ordered), 1
+    while width < WINDOW_WORDS:     # the least of 1, 2, 4, ... words from each on
         step = min(width, WINDOW_WORDS - width)
         found = found.withColumn("least", F.when(F.size("least") > step, F.zip_with(
             "least", _from("least", step), lambda a, b: F.least(a, b))).otherwise(F.col("least")))
         width += step
     place = F.transform(F.array_distinct("least"), lambda x: x.bitwiseAND(_PLACE_BITS).cast("int"))
     return found.select("doc_id", F.inline(F.transform(place, lambda at: F.struct(
-        at.alias("at"), F.get("run", at).alias("run")))))
+        at.alias("at"), F.xxhash64(F.slice("words", at + 1, F.lit(RUN_WORDS))).alias("run")))))
 
 
-def _with_edges(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """``chosen (doc_id, at, run)`` with the words before, nearest first, and after every run."""
-    places = chosen.groupBy("doc_id").agg(F.collect_list(F.struct("at", "run")).alias("places"))
+def _bounded(small: DataFrame, size: int) -> DataFrame:
+    """``small``, sent to every executor if its ``size`` allows it."""
+    return F.broadcast(small) if size <= BROADCAST_CUTS else small
+
+
+def _surroundings(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``(doc, at, before, after)``: the words around the runs at ``places (doc, at)``, nearest first."""
     edge = WINDOW_WORDS - 1
-    return (docs.join(places, "doc_id").select("doc_id", "places", _word_hashes(F.col("text")).alias("words"))
-            .select("doc_id", F.inline(F.transform("places", lambda x: F.struct(
-                x["at"].alias("at"), x["run"].alias("run"),
-                F.reverse(F.slice("words", F.greatest(x["at"] - edge, F.lit(0)) + 1, F.least(x["at"], F.lit(edge)))).alias("before"),
-                F.slice("words", x["at"] + RUN_WORDS + 1, F.lit(edge)).alias("after"))))))
+    asked = places.groupBy("doc").agg(F.collect_set("at").alias("places"))       # at most a document's words
+    return (docs.join(_bounded(asked, places.count()), F.col("doc_id") == F.col("doc"))
+            .select("doc", "places", _words(F.col("text")).alias("words"))
+            .select("doc", F.inline(F.transform("places", lambda at: F.struct(
+                at.alias("at"),
+                F.reverse(F.slice("words", F.greatest(at - edge, F.lit(0)) + 1, F.least(at, F.lit(edge)))).alias("before"),
+                F.slice("words", at + RUN_WORDS + 1, F.lit(edge)).alias("after"))))))
+
+
+def _numbered_spans(spans: DataFrame) -> DataFrame:
+    """``spans (doc_id, pos, end)`` with ``cut``: one number for all that overlap or touch."""
+    until = Window.partitionBy("doc_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("doc_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    opens = (F.col("pos") > F.coalesce(F.max("end").over(before), F.lit(-1))).cast("int")
+    return spans.withColumn("opens", opens).withColumn("cut", F.sum("opens").over(until)).drop("opens")
 
 
-def _shared(own: str, other: str) -> Column:
+def _shared(own: str, other: Column) -> Column:
     """How many values two arrays have in common from their beginning on."""
     same = F.zip_with(own, other, lambda a, b: F.coalesce(a == b, F.lit(False)))
     differs = F.array_position(same, False).cast("int")
@@ -106,18 +113,29 @@ def repeated_units(docs: DataFrame) -> DataFrame:
 
     # Read back, a join has shuffles of its own, which Spark can split at a run met very often.
     chosen = save(_fingerprints(docs), "chosen")
-    met = save(chosen.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("run"), "met")
-    near = save(_with_edges(docs, chosen.join(met, "run", "left_semi")), "near")
-    first = save(near.groupBy("run").agg(F.min(F.struct("doc_id", "at", "before", "after")).alias("first")), "first")
-    later = (near.join(first, "run").where(F.struct("doc_id", "at") > F.struct("first.doc_id", "first.at"))
-             .select("doc_id", (F.col("at") - _shared("before", "first.before")).alias("pos"),
-                     (F.col("at") + RUN_WORDS - 1 + _shared("after", "first.after")).alias("last")))
-    # Runs that overlap or follow each other are one cut.
-    before = Window.partitionBy("doc_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
-    until = Window.partitionBy("doc_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
-    opened = later.withColumn("opens", (F.col("pos") > F.coalesce(F.max("last").over(before), F.lit(-2)) + 1).cast("int"))
-    cuts = (opened.withColumn("cut", F.sum("opens").over(until)).groupBy("doc_id", "cut")
-            .agg(F.min("pos").alias("pos"), (F.max("last") + 1).alias("end")))
+    place = F.struct(F.col("doc_id").alias("doc"), "at")
+    first = save(chosen.groupBy("run").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+                 .where("n > 1").drop("n"), "first")
+    later = (chosen.join(first, "run").where(place > F.col("first"))
+             .select("doc_id", F.col("at").alias("pos"), (F.col("at") + RUN_WORDS).alias("end"), "first"))
+    matches = save(_numbered_spans(later).groupBy("doc_id", "cut").agg(
+        F.min(F.struct("pos", "first")).alias("left"), F.max(F.struct("pos", "first")).alias("right")), "matches")
+    ends = matches.select("doc_id", "cut", F.inline(F.array(
+        *[F.struct(F.lit(side == "left").alias("is_left"), F.col(side)["pos"].alias("own"),
+                   F.col(side)["first"].alias("first")) for side in ("left", "right")])))
+    places = save(ends.select(F.inline(F.array(F.struct(F.col("doc_id").alias("doc"), F.col("own").alias("at")),
+                                               F.col("first")))).distinct(), "places")
+    around = save(_surroundings(docs, places), "around")
+    words = F.when(F.col("is_left"), F.col("before")).otherwise(F.col("after"))
+    grown = (ends.join(around.withColumnsRenamed({"doc": "doc_id", "at": "own"}), ["doc_id", "own"])
+             .select("doc_id", "cut", "is_left", "own", "first", words.alias("own_words"))
+             .join(around.select(F.struct("doc", "at").alias("first"), "before", "after"), "first")
+             .select("doc_id", "cut", "is_left", "own", _shared("own_words", words).alias("more")))
+    spans = (grown.groupBy("doc_id", "cut").agg(
+        F.max(F.when(F.col("is_left"), F.col("own") - F.col("more"))).alias("pos"),
+        F.max(F.when(~F.col("is_left"), F.col("own") + RUN_WORDS + F.col("more"))).alias("end")).drop("cut"))
+    cuts = (_numbered_spans(spans).groupBy("doc_id", "cut").agg(F.min("pos").alias("pos"), F.max("end").alias("end"))
+            .where(F.col("end") - F.col("pos") >= LEAST_WORDS))
     gap = F.col("pos") - F.coalesce(F.lag("end").over(Window.partitionBy("doc_id").orderBy("pos")), F.lit(0))
     twice = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     found = (cuts.select("doc_id", F.struct("pos", gap.alias("gap"), (F.col("end") - F.col("pos")).alias("length"))
@@ -130,16 +148,17 @@ def repeated_units(docs: DataFrame) -> DataFrame:
 
 def remove_repeated_runs(docs: DataFrame) -> DataFrame:
     """``docs`` without later repeats, and with ``removed_units`` (replaced where it exists)."""
-    keep = [c for c in docs.columns if c not in ("removed_units", "cuts")]
-    cuts = repeated_units(docs.select("doc_id", "text"))
-    total = cuts.agg(F.sum(F.size("cuts") + 1)).first()[0] or 0
+    keep = [c for c in docs.columns if c != "removed_units"]
+    name = "cuts" + "_" * sum(len(c) for c in keep)         # no column of the documents
+    cuts = repeated_units(docs.select("doc_id", "text")).withColumnRenamed("cuts", name)
+    total = cuts.agg(F.sum(F.size(name) + 1)).first()[0] or 0
     # Few deletions go to the texts; otherwise the texts are shuffled to them.
-    found = docs.select(*keep).join(F.broadcast(cuts) if total <= BROADCAST_CUTS else cuts, "doc_id", "left")
-    dead = F.flatten(F.transform("cuts", lambda c: F.concat(
+    found = docs.select(*keep).join(_bounded(cuts, total), "doc_id", "left")
+    dead = F.flatten(F.transform(name, lambda c: F.concat(
         F.array_repeat(F.lit(False), c["gap"]), F.array_repeat(F.lit(True), c["length"]))))
     left = F.array_join(F.zip_with(units(F.col("text")), dead, lambda unit, gone: F.when(gone, "").otherwise(unit)), "")
-    removed = F.aggregate("cuts", F.lit(0), lambda n, c: n + c["length"])
-    return found.select(*[F.when(F.col("cuts").isNull(), F.col("text")).otherwise(left).alias("text")
+    removed = F.aggregate(name, F.lit(0), lambda n, c: n + c["length"])
+    return found.select(*[F.when(F.col(name).isNull(), F.col("text")).otherwise(left).alias("text")
                           if c == "text" else F.col(c) for c in keep], F.coalesce(removed, F.lit(0)).alias("removed_units"))
 
 

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from registry_engine.llm import (decontaminate, language, near_copies, neighbours, pieces, quality,
                                  repeated_runs, shards, token_files, toxicity)
@@ -199,6 +200,8 @@ def test_repeated_passages_stay_once(spark, prose, odd_docs, no_docs):
         assert shared not in found[i] and found[i] == texts[i].replace(shared + " ", "")
     odd = {r.doc_id: r for r in repeated_runs.remove_repeated_runs(odd_docs).collect()}
     assert len(odd) == 8 and odd[1].text is None and odd[8].text == "é漢😀\x01▁ x" and odd[8].lang == "fr"
+    clash = table(spark, texts).withColumn("cuts", F.lit("mine")).withColumn("removed_units", F.lit("old"))
+    assert [(r.text, r.cuts) for r in repeated_runs.remove_repeated_runs(clash).where("doc_id = 7").collect()] == [("", "mine")]
     twice = table(spark, [shared]).unionByName(table(spark, [shared]))
     assert [r.text for r in repeated_runs.remove_repeated_runs(twice).collect()] == [shared] * 2
     assert repeated_runs.remove_repeated_runs(no_docs).count() == 0
