@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from registry_engine.operators import dimensions, graph, quality, summaries
 from registry_engine.operators.filters import LeadCriteria, SearchCriteria
 from registry_engine.operators.ranking import commonest_values
-from registry_engine.plans import breakdowns, dashboard, dossiers, ingest, mailing, ownership, profile, refresh, survival
+from registry_engine.plans import (breakdowns, counts, dashboard, dossiers, ingest, mailing, ownership, profile,
+                                   refresh, survival)
 from registry_engine.plans import leads as lead_plans
 from registry_engine.plans import search as search_plans
 from registry_engine.schemas import CODE_TABLES, LARGE_TABLES, REGISTRY_TABLES
@@ -531,6 +532,19 @@ def update_registry(spark: SparkSession, data_dir: str, output_dir: str | None =
     return refresh.update_registry(stored, new, out)
 
 
+def dashboard_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dashboard figure before and after the archives' batch updates the stored tables."""
+    snap, folder = Snapshot(spark, data_dir), fresh_dir(spark, "dashboard_changes")
+    ingest.ingest_snapshot(snap.archives, folder)
+    batch = Snapshot(spark, folder)
+    before = counts.dashboard_counts(snap.empresas, snap.estabelecimentos)
+    removed = counts.dashboard_counts(*[refresh.replaced_rows(
+        getattr(snap, t), getattr(batch, t), refresh.table_key(t)) for t in ("empresas", "estabelecimentos")])
+    after = counts.updated_counts(before, removed, counts.dashboard_counts(batch.empresas, batch.estabelecimentos))
+    renamed = refresh.replace_by_key(snap.cnaes, batch.cnaes, refresh.table_key("cnaes"))
+    return counts.compared_counts(counts.named_counts(before, snap.cnaes), counts.named_counts(after, renamed))
+
+
 def company_dossiers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one document per company with its tax options, establishments and partners."""
     snap = Snapshot(spark, data_dir)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registry_engine.plans.ingest import run_writes
@@ -19,11 +19,20 @@ def table_key(table: str) -> tuple[str, ...]:
     return ID_COLUMNS if table == "estabelecimentos" else ("cnpj_basico",)
 
 
+def _same_key(batch: DataFrame, key: tuple[str, ...]) -> tuple[DataFrame, Column]:
+    """The keys that ``batch`` holds, and when a stored row has one of them (nulls equal)."""
+    renewed = batch.select(*[F.col(c).alias(f"_{c}") for c in key]).distinct()
+    return renewed, reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key])
+
+
+def replaced_rows(stored: DataFrame, batch: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """The rows of ``stored`` that ``batch`` replaces."""
+    return stored.join(*_same_key(batch, key), "left_semi")
+
+
 def replace_by_key(stored: DataFrame, batch: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """``stored`` without the rows whose key occurs in ``batch`` (nulls equal), plus all of ``batch``."""
-    renewed = batch.select(*[F.col(c).alias(f"_{c}") for c in key]).distinct()
-    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key])
-    return stored.join(renewed, same, "left_anti").unionByName(batch)
+    return stored.join(*_same_key(batch, key), "left_anti").unionByName(batch)
 
 
 def update_registry(stored: dict[str, DataFrame], batch: dict[str, DataFrame], out_dir: str) -> DataFrame:
