@@ -56,9 +56,10 @@ def latest_versions(establishments: DataFrame) -> DataFrame:
 
     The winner has the latest status date (read as a date, nulls lowest), then
     the greatest status, then the greatest whole row compared column by column
-    as text (nulls lowest).  ``max`` over a struct of those keys is an ordinary
-    aggregate, so it combines partially per partition and never collects an
-    ID's versions in one place.
+    as text (nulls lowest).  Few IDs repeat, and only their rows are ranked: a count
+    over the ID columns finds them, and all other rows pass.  ``max`` over a struct of
+    the ranking keys combines partially per partition, so an ID's versions are never
+    collected in one place.
     """
     cols = establishments.columns
     ranked = F.struct(
@@ -66,8 +67,12 @@ def latest_versions(establishments: DataFrame) -> DataFrame:
         F.col("situacao_cadastral").alias("_status"),
         F.struct(*[F.col(c) for c in cols]).alias("_row"),
     )
-    best = establishments.groupBy(*ID_COLUMNS).agg(F.max(ranked).alias("_best"))
-    return best.select(*[F.col("_best._row")[c].alias(c) for c in cols])
+    repeated = (establishments.groupBy(*[F.col(c).alias(f"_{c}") for c in ID_COLUMNS]).agg(_rows().alias("_n"))
+                .where("_n > 1").drop("_n"))
+    repeats = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ID_COLUMNS])
+    best = (establishments.join(repeated, repeats, "left_semi").groupBy(*ID_COLUMNS)
+            .agg(F.max(ranked).alias("_best")).select(*[F.col("_best._row")[c].alias(c) for c in cols]))
+    return establishments.join(repeated, repeats, "left_anti").unionByName(best)
 
 
 def invalid_check_digits(establishments: DataFrame) -> DataFrame:

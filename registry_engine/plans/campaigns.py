@@ -2,7 +2,7 @@
 
 Requests are rows ``(campaign, activities, states, sizes, active_only,
 require_email, require_phone, min_capital, max_leads)``.  As in a single lead
-list, activities are required and an empty list or a zero adds no condition.
+list, activities are required; an empty list, a zero or a null adds no condition.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ def campaign_lead_lists(requests: DataFrame, companies: DataFrame, establishment
     Establishments are read once for all requests.  Requests without activities
     give no rows and do not disturb the others.
     """
-    asked = bounded_broadcast(requests.withColumn("activity", F.explode(F.array_distinct("activities")))
+    given = requests.fillna(False, ["active_only", "require_email", "require_phone"]).fillna(0, ["min_capital"])
+    asked = bounded_broadcast(given.withColumn("activity", F.explode(F.array_distinct("activities")))
                               .drop("activities"))
     states = F.coalesce("states", F.array().cast("array<string>"))
     sizes = F.coalesce("sizes", F.array().cast("array<string>"))
@@ -43,6 +44,7 @@ def campaign_lead_lists(requests: DataFrame, companies: DataFrame, establishment
     part = F.pmod(F.xxhash64("cnpj_basico"), F.lit(_PARTS))
     for keys in (["campaign", part], ["campaign"]):
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*id_order()))
-        found = found.withColumn("_place", place).where(F.col("_place") <= F.col("max_leads")).drop("_place")
+        found = found.withColumn("_place", place).where(
+            F.col("max_leads").isNull() | (F.col("_place") <= F.col("max_leads"))).drop("_place")
     return add_municipality_names(lead_projection(found, "campaign"), municipios, True).select(
         "campaign", *LEAD_COLUMNS)

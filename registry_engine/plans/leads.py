@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from registry_engine.functions import formatted_id, full_id, has_visible_char, phone
 from registry_engine.operators.filters import LeadCriteria, all_of
 from registry_engine.operators.joins import bounded_broadcast, join_companies
-from registry_engine.plans.search import id_order
+from registry_engine.plans.search import first_by_id
 
 # Result columns of a lead list, in order.
 LEAD_COLUMNS = (
@@ -37,10 +37,8 @@ def _lead_rows(companies: DataFrame, establishments: DataFrame,
     criteria.validate()
     est = establishments.where(all_of(criteria.establishment_predicates())).select(*ESTABLISHMENT_COLUMNS)
     emp = companies.where(all_of(criteria.company_predicates())).select(*COMPANY_COLUMNS)
-    joined = join_companies(est, emp)
-    if criteria.limit is not None:
-        joined = joined.orderBy(*id_order()).limit(int(criteria.limit))
-    return lead_projection(joined)
+    limit = None if criteria.limit is None else int(criteria.limit)
+    return lead_projection(first_by_id(join_companies(est, emp), limit))
 
 
 def lead_projection(joined: DataFrame, *extra: str) -> DataFrame:

@@ -16,6 +16,7 @@ SEARCH_COLUMNS = (
     "logradouro", "numero", "cep", "ddd_1", "telefone_1", "correio_eletronico",
     "capital_social", "porte_empresa",
 )
+NARROW_CUT_ABOVE = 10_000       # larger cuts find the last ID first
 _COMPANY_COLUMNS = ("cnpj_basico", "razao_social", "capital_social", "porte_empresa")
 
 
@@ -24,6 +25,27 @@ def id_order(prefix: str = "") -> list:
     return [F.col(prefix + c).asc_nulls_first() for c in ID_COLUMNS]
 
 
+def first_by_id(joined: DataFrame, limit: int | None) -> DataFrame:
+    """The first ``limit`` rows in ID order; all rows without a limit.
+
+    A small cut merges whole rows in one step.  For a large one that would bring up to
+    ``limit`` wide rows of every partition together, so the last ID is found from the
+    ID columns alone, and only rows up to it are merged.
+    """
+    if limit is None:
+        return joined
+    if limit > NARROW_CUT_ABOVE:
+        ids = F.struct(*ID_COLUMNS)
+        last = (joined.select(*ID_COLUMNS).orderBy(*id_order()).limit(limit)
+                .agg(F.max(ids).alias("last"), F.count(F.lit(1)).alias("n")).first())
+        if last["n"] == limit:
+            root = last["last"][ID_COLUMNS[0]]
+            joined = joined.where((ids <= F.struct(*[F.lit(v).alias(c) for c, v in last["last"].asDict().items()]))
+                                  # The root alone can be checked in the scan.
+                                  & (F.col(ID_COLUMNS[0]).isNull() | (F.col(ID_COLUMNS[0]) <= F.lit(root))))
+    return joined.orderBy(*id_order()).limit(limit)
+
+
 def search_companies(companies: DataFrame, establishments: DataFrame,
                      criteria: SearchCriteria) -> DataFrame:
     """Joined company-establishment rows matching the criteria, cut at the limit.
@@ -36,7 +58,5 @@ def search_companies(companies: DataFrame, establishments: DataFrame,
            .where(all_of(criteria.establishment_predicates()))
            .select(*est_cols, "cnpj_ordem", "cnpj_dv"))
     emp = companies.where(all_of(criteria.company_predicates())).select(*_COMPANY_COLUMNS)
-    joined = join_companies(est, emp)
-    if criteria.limit is not None:
-        joined = joined.orderBy(*id_order()).limit(int(criteria.limit))
-    return joined.select(*SEARCH_COLUMNS)
+    limit = None if criteria.limit is None else int(criteria.limit)
+    return first_by_id(join_companies(est, emp), limit).select(*SEARCH_COLUMNS)

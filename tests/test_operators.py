@@ -176,3 +176,17 @@ def test_jobs_do_not_depend_on_partitions(spark, small_dir, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_large_cut_equals_a_full_sort(spark, small_dir, monkeypatch):
+    from registry_engine import jobs
+    from registry_engine.operators.filters import SearchCriteria
+    from registry_engine.plans import search
+
+    snap = jobs.Snapshot(spark, small_dir)
+    found = []
+    for above in (10_000, 0):       # in one step, and with the last ID found first
+        monkeypatch.setattr(search, "NARROW_CUT_ABOVE", above)
+        found.append([[r.cnpj_basico for r in search.search_companies(
+            snap.empresas, snap.estabelecimentos, SearchCriteria(limit=n)).collect()] for n in (1, 200, 100_000)])
+    assert found[0] == found[1] and [len(f) for f in found[0][:2]] == [1, 200]

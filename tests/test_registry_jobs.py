@@ -114,8 +114,8 @@ def test_campaigns_cut_each_list_by_itself(spark):
         {"cnpj_basico": str(i), "porte_empresa": "01", "capital_social": f"{i}00,00"} for i in range(1, 9)])
     asked = spark.createDataFrame(
         [("mail", ["10", "10"], ["SP"], ["01"], True, True, False, 0.0, 3), ("rich", ["10"], [], None, True, False, False, 700.0, 9),
-         ("none", [], ["SP"], [], True, False, False, 0.0, 9), ("null", None, ["SP"], [], True, False, False, 0.0, 9)],
+         ("open", ["10"], ["RJ"], None, None, None, None, None, None), ("none", [], ["SP"], [], True, False, False, 0.0, 9), ("null", None, ["SP"], [], True, False, False, 0.0, 9)],
         "campaign string, activities array<string>, states array<string>, sizes array<string>, active_only boolean,"
         "require_email boolean, require_phone boolean, min_capital double, max_leads int")
     got = campaign_lead_lists(asked, companies, data, codes(spark, "municipios")).select("campaign", "cnpj_completo")
-    assert [(c, int(i[:8])) for c, i in rows(got)] == [("mail", 1), ("mail", 3), ("mail", 5), ("rich", 7), ("rich", 8)]
+    assert [(c, int(i[:8])) for c, i in rows(got)] == [("mail", 1), ("mail", 3), ("mail", 5), ("open", 8), ("rich", 7), ("rich", 8)]
