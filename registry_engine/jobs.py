@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from registry_engine.operators import dimensions, graph, quality, summaries
 from registry_engine.operators.filters import LeadCriteria, SearchCriteria
 from registry_engine.operators.ranking import commonest_values
-from registry_engine.plans import (breakdowns, counts, dashboard, dossiers, ingest, mailing, ownership, profile,
-                                   refresh, survival)
+from registry_engine.plans import (breakdowns, counts, dashboard, dossiers, ingest, mailing, market, ownership,
+                                   profile, refresh, stock, survival)
 from registry_engine.plans import leads as lead_plans
 from registry_engine.plans import search as search_plans
 from registry_engine.schemas import CODE_TABLES, LARGE_TABLES, REGISTRY_TABLES
@@ -567,3 +567,14 @@ def mailing_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def business_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each year's new establishments still open after later years."""
     return survival.business_survival(Snapshot(spark, data_dir).estabelecimentos)
+
+
+def market_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many leads, and contactable ones, each choice of activity, state and size band would give."""
+    snap = Snapshot(spark, data_dir)
+    return market.market_sizes(snap.empresas, snap.estabelecimentos)
+
+
+def open_establishments_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's openings, closures and stock of open establishments, month by month."""
+    return stock.open_establishments_by_month(Snapshot(spark, data_dir).estabelecimentos)

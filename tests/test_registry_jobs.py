@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from registry_engine.plans.campaigns import campaign_lead_lists
+from registry_engine.plans.changes import snapshot_changes
 from registry_engine.plans.dashboard import dashboard_figures
 from registry_engine.plans.dossiers import company_dossiers
 from registry_engine.plans.mailing import mailing_list
@@ -119,3 +120,15 @@ def test_campaigns_cut_each_list_by_itself(spark):
         "require_email boolean, require_phone boolean, min_capital double, max_leads int")
     got = campaign_lead_lists(asked, companies, data, codes(spark, "municipios")).select("campaign", "cnpj_completo")
     assert [(c, int(i[:8])) for c, i in rows(got)] == [("mail", 1), ("mail", 3), ("mail", 5), ("open", 8), ("rich", 7), ("rich", 8)]
+
+
+def test_snapshot_changes_name_the_columns(spark):
+    older = table(spark, "estabelecimentos", est("1", uf="SP"), est("1", uf="SP"), est("2", bairro=""), est("3", uf="RJ"),
+                  est("5", data_situacao_cadastral="20200101"))
+    newer = table(spark, "estabelecimentos", est("1", uf="SP"), est("2"), est("3", uf="rj", cep="1"), est("4"),
+                  est("5", data_situacao_cadastral="20200101"), est("5", data_situacao_cadastral="20210101", uf="MG"))
+    found = [(r.cnpj_basico, r.change, r.changed_columns) for r in snapshot_changes(older, newer).orderBy("cnpj_basico").collect()]
+    assert found == [("2", "changed", ["bairro"]), ("3", "changed", ["cep", "uf"]), ("4", "added", []),
+                     ("5", "changed", ["data_situacao_cadastral", "uf"])]
+    assert [r.change for r in snapshot_changes(newer, older).orderBy("cnpj_basico").collect()] == [
+        "changed", "changed", "removed", "changed"]
