@@ -24,13 +24,16 @@ each match; extra columns take no part.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from registry_engine.llm.samples import filter_by_text
 from registry_engine.llm.words import Words, gather, hash_words, mix, ngrams, sorted_distinct, text_blocks
 from registry_engine.session import read_table
 
@@ -190,18 +193,20 @@ def _window(values: np.ndarray, start: np.ndarray, size: np.ndarray, width: int)
     return np.where(inside, values[np.minimum(start[:, None] + step, len(values) - 1)], np.uint64(0))
 
 
-def benchmark_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``(doc_id, item_id, score)``: every document that holds a test item, whole or edited."""
+def _item_blocks(benchmark: DataFrame) -> Iterator[TestItems]:
+    """All test items, in blocks of bounded size."""
     tests = benchmark.where(F.col("text").isNotNull()).select("item_id", "text")
     size = tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
-    out = None
     for block in range(blocks):
         rows = (tests.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
                 .orderBy("item_id", "text").collect())
-        found = _matches(docs, TestItems.of([r["item_id"] for r in rows], [r["text"] for r in rows]))
-        out = found if out is None else out.unionByName(found)
-    return out
+        yield TestItems.of([r["item_id"] for r in rows], [r["text"] for r in rows])
+
+
+def benchmark_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``(doc_id, item_id, score)``: every document that holds a test item, whole or edited."""
+    return reduce(DataFrame.unionByName, [_matches(docs, items) for items in _item_blocks(benchmark)])
 
 
 def _matches(docs: DataFrame, items: TestItems) -> DataFrame:
@@ -224,5 +229,14 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that hold no item of ``benchmark``, columns unchanged."""
-    found = benchmark_copies(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    def clean(items: TestItems) -> Callable[[pa.Array], np.ndarray]:
+        def kept(texts: pa.Array) -> np.ndarray:
+            mask = np.ones(len(texts), bool)
+            for at, block in text_blocks(texts):
+                mask[find_copies(block, items)[0] + at] = False
+            return mask
+        return kept
+
+    for items in _item_blocks(read_table(spark, data_dir, "benchmark")):
+        docs = filter_by_text(docs, clean(items))
+    return docs

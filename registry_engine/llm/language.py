@@ -27,7 +27,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registry_engine.llm.samples import fold, sample_ids
+from registry_engine.llm.samples import filter_by_text, fold, sample_ids
 from registry_engine.llm.words import text_blocks
 from registry_engine.session import read_table
 
@@ -174,7 +174,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Sizes are whole bytes, so a text must take ``1 / REJECT_BELOW`` of them before a narrow
     margin says anything; shorter texts stay if they have a letter.
     """
-    found = predict_languages(docs.select("doc_id", "text"), fit_languages(docs))
-    unclear = (F.col("margin") < REJECT_BELOW) & (F.col("packed_bytes") * REJECT_BELOW >= 1)
-    rejected = found.where((F.col("lang_pred") == UNKNOWN) | unclear)
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    shared = docs.sparkSession.sparkContext.broadcast(fit_languages(docs))
+
+    def known(texts: pa.Array) -> np.ndarray:
+        found = [x for _, block in text_blocks(texts) for x in shared.value.predict(block.to_pylist())]
+        return np.array([language != UNKNOWN and (margin >= REJECT_BELOW or packed * REJECT_BELOW < 1)
+                         for language, margin, packed in found], bool)
+
+    return filter_by_text(docs, known)

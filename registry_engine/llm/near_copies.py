@@ -283,8 +283,14 @@ def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of every class of near-copies, columns unchanged.
 
-    Rows without an id stay, as no id is smaller or larger than theirs.
+    Of equal rows one stays.  Rows without an id stay, as no id is smaller or larger than theirs.
     """
     first = F.bool_or(F.col("doc_id") == F.col("class_id"))
     copies = near_copy_classes(docs).groupBy("doc_id").agg(first.alias("first")).where("not first").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    # Ids that repeat are looked for among ids alone; only their rows are compared.
+    twice = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id")
+    if twice.isEmpty():
+        return kept
+    return (kept.join(twice, "doc_id", "left_anti").select(*docs.columns)
+            .unionByName(kept.join(twice, "doc_id", "left_semi").select(*docs.columns).dropDuplicates()))

@@ -1,7 +1,11 @@
-"""Bounded, repeatable samples of labelled documents, for fitting small models."""
+"""Bounded, repeatable samples of labelled documents for fitting small models, and filters by text."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,3 +27,17 @@ def sample_ids(labelled: DataFrame, label: str, per_label: int) -> DataFrame:
 def fold(doc_id: str, folds: int):
     """The fold of a document: crc32 of its id as text, modulo ``folds``."""
     return F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(folds))
+
+
+def filter_by_text(docs: DataFrame, kept: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows whose text ``kept`` marks as true, columns unchanged.
+
+    Each row is judged where it lies, so rows that share an id do not share its fate.
+    """
+    at = docs.columns.index("text")
+
+    def rows(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(kept(batch.column(at))))
+
+    return docs.mapInArrow(rows, docs.schema)

@@ -153,6 +153,8 @@ def test_one_of_each_class_stays_and_rows_without_id_too(spark, prose):
     docs = spark.createDataFrame(texts, "doc_id long, text string")
     kept = near_copies.keep_one_of_each(spark, docs, "").collect()
     assert sorted(map(str, kept)) == sorted(str(r) for r in docs.collect() if r.doc_id != 2)
+    again = near_copies.keep_one_of_each(spark, docs.unionByName(docs.where("doc_id = 1")), "").collect()
+    assert sorted(map(str, again)) == sorted(map(str, kept))
 
 
 def test_no_link_is_lost_between_texts_unlike_their_centre(spark, prose):
@@ -233,6 +235,15 @@ def test_benchmark_items_are_found_whole_and_edited(spark, prose, odd_docs, no_d
     assert decontaminate.benchmark_copies(table(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_clean_documents_keep_an_id_that_a_benchmark_copy_shares(spark, prose, tmp_path):
+    item = prose(500, 40)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(1, prose(2, 50), "a"), (1, prose(3, 50) + " " + item, "b"), (2, None, "c"), (3, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, score string")
+    kept = decontaminate.drop_contaminated(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and sorted(r.score or "" for r in kept.collect()) == ["", "a", "c"]
+
+
 def test_every_copy_with_half_of_the_score_is_found(prose):
     """Edited copies against an alignment of every item with the whole text; edits are made up for the test."""
     items = [prose(700 + i, 8 + i) for i in range(30)]
