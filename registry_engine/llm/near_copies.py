@@ -10,10 +10,12 @@ texts' probability Jaccard similarity (Ertl, "ProbMinHash", 2020).
 Signatures are cut into bands; texts that agree in a band are candidates.  In
 every band's bucket each text is first compared with the bucket's centre, the
 text with most candidates, so a group of n copies costs n comparisons, not n
-squared.  Texts that are unlike the centre are then held against every text of
-the bucket that is not in their class yet, first by signature and, where those
-are alike, by text.  Comparison takes the exact similarity of the whole texts.
-Linked texts form classes.
+squared.  Texts outside their centre's class are then held against all others
+that share a bucket with them.  For this every text lies once in a cell of
+bounded size, near the centre that most of its copies know, and texts with open
+questions visit the cells of their candidates.  A cell passes over texts that it
+has already linked, so it returns fewer links than it has texts.  Links take the
+exact similarity of the whole texts.  Linked texts form classes.
 
 Defined results: every document is in one class, named by its smallest
 ``doc_id``; equal texts share a class, as do null and empty ones; a text of
@@ -23,12 +25,14 @@ copies.  Extra columns take no part.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registry_engine.llm.words import gather, hash_words, mix, ngrams, text_blocks
+from registry_engine.llm.words import gather, hash_words, mix, ngrams, sorted_distinct, text_blocks
 from registry_engine.operators.graph import connected_components
 from registry_engine.session import fresh_dir, read_table
 
@@ -36,9 +40,12 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_PLACES = 24, 5      # texts with similarity 0.8 miss every band once in 14,000
 _PLACES = BANDS * BAND_PLACES
-CELL_ROWS = 500                 # texts of a bucket whose signatures are compared in one go, at most
+CELL_ROWS, CELL_BYTES = 2_000, 4_000_000    # texts that lie in one cell; about as many where hashes spread unevenly
+VISITORS = 20_000               # texts that one task compares with a cell
+_TURN = 256                     # texts of a cell that visitors meet at once
 _PAIRS = 200_000                # signature comparisons held at once
 _SHIFT = 44                     # bits of a shingle's hash beside the row number
+_ROUNDING = 1e-9                # a similarity of exactly the wanted value may come out a little below it
 
 
 def weighted_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -79,7 +86,10 @@ def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
     A shared shingle d adds 1 / sum over all shingles i of max(a_i / a_d, b_i / b_d).
     In order of a_i / (a_i + b_i) the first form is the larger up to d, the second after it.
     """
-    (ka, wa), (kb, wb) = weighted_shingles(left), weighted_shingles(right)
+    return _similarities(*weighted_shingles(left), *weighted_shingles(right), len(left))
+
+
+def _similarities(ka: np.ndarray, wa: np.ndarray, kb: np.ndarray, wb: np.ndarray, pairs: int) -> np.ndarray:
     key = np.sort(np.concatenate([ka, kb]))
     key = key[np.concatenate([[True], key[1:] != key[:-1]])[:len(key)]]
     a, b = np.zeros(len(key)), np.zeros(len(key))
@@ -88,13 +98,13 @@ def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
     order = np.lexsort((-a / (a + b), row))
     a, b, row = a[order], b[order], row[order]
     sum_a, sum_b = np.cumsum(a), np.cumsum(b)
-    end = np.searchsorted(row, np.arange(len(left)), side="right")
-    before_a = np.concatenate([[0], sum_a])[np.searchsorted(row, np.arange(len(left)))]
+    end = np.searchsorted(row, np.arange(pairs), side="right")
+    before_a = np.concatenate([[0], sum_a])[np.searchsorted(row, np.arange(pairs))]
     total_b = np.concatenate([[0], sum_b])[end]
     both = (a > 0) & (b > 0)
     a, b, row, sum_a, sum_b = (x[both] for x in (a, b, row, sum_a, sum_b))
     share = 1 / ((sum_a - before_a[row]) / a + (total_b[row] - sum_b) / b)
-    return np.bincount(row, weights=share, minlength=len(left))
+    return np.bincount(row, weights=share, minlength=pairs)
 
 
 def _buckets(docs: DataFrame) -> DataFrame:
@@ -122,81 +132,134 @@ def _lists(values: np.ndarray) -> pa.ListArray:
                                     pa.array(values.ravel()))
 
 
-def alike_in_cells(cells: pa.Table, least: int, nearest: bool) -> tuple[np.ndarray, np.ndarray]:
-    """``(id, other)``: texts of one cell and different classes that agree in ``least`` places.
-
-    Rows are in order of ``(cell, asks)``; those that ask meet all others of their cell.  With
-    ``nearest``, each names only the partner it agrees with most, of several the one named most.
+@dataclass
+class _Texts:
+    """Texts of a cell, or visitors to it."""
+
+    id: np.ndarray
+    own: np.ndarray          # class so far
+    sketch: np.ndarray
+    key: np.ndarray          # shingles and their weights, see ``weighted_shingles``
+    weight: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> _Texts:
+        rows = rows.combine_chunks()
+        sketch = rows.column("sketch").combine_chunks().flatten().to_numpy().view(np.uint8).reshape(len(rows), _PLACES)
+        return cls(rows.column("id").to_numpy(), rows.column("own").to_numpy().copy(), sketch,
+                   *weighted_shingles(rows.column("text").combine_chunks()))
+
+    def shingles(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``(place in rows, shingle, weight)`` of the given rows."""
+        low, high = (np.searchsorted(self.key, (rows + k).astype(np.uint64) << np.uint64(_SHIFT)) for k in (0, 1))
+        at = gather(low, high - low)
+        return np.repeat(np.arange(len(rows)), high - low), self.key[at] & np.uint64((1 << _SHIFT) - 1), self.weight[at]
+
+
+def _shared_weights(a: tuple, b: tuple, shape: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Per pair of texts, the weight that each of the two gives to their common shingles."""
+    common = np.intersect1d(sorted_distinct(a[1]), sorted_distinct(b[1]), assume_unique=True)
+    plain = (a[2] == 1).all() and (b[2] == 1).all()
+    sides = []
+    for row, shingle, weight in (a, b):
+        at = np.searchsorted(common, shingle)
+        held = at < len(common)
+        held[held] = common[at[held]] == shingle[held]
+        order = np.argsort(at[held], kind="stable")
+        sides.append((row[held][order], at[held][order], weight[held][order]))
+    of_a, of_b = np.zeros(shape), np.zeros(shape)
+    width = max(1, 8_000_000 // sum(shape))
+    for start in range(0, len(common), width):
+        stop = min(start + width, len(common))
+        tables = []
+        for (row, at, weight), rows in zip(sides, shape):
+            low, high = np.searchsorted(at, (start, stop))
+            for value in (1, weight[low:high]):
+                tables.append(np.zeros((rows, stop - start), np.float32))
+                tables[-1][row[low:high], at[low:high] - start] = value
+                if plain:
+                    tables.append(tables[-1])
+                    break
+        has_a, weight_a, has_b, weight_b = tables
+        shared = weight_a @ has_b.T
+        of_a += shared
+        of_b += shared if plain else has_a @ weight_b.T
+    return of_a, of_b
+
+
+def _near_pairs(home: _Texts, visitors: _Texts, a: np.ndarray, b: np.ndarray, least: float) -> np.ndarray:
+    """Which pairs of rows ``a`` of ``home`` and ``b`` of ``visitors`` have the wanted similarity.
+
+    Without repeated shingles, common ones decide.  With them, no pair is more alike than the smaller
+    share of its two texts that lies in common shingles; what passes that is computed in full.
     """
-    cell, asks, ids, own = (cells.column(c).to_numpy() for c in ("cell", "asks", "id", "own"))
-    sketch = cells.column("sketch").combine_chunks().flatten().to_numpy().view(np.uint8).reshape(len(ids), _PLACES)
-    asking = np.flatnonzero(asks)
-    silent = np.concatenate([[0], np.cumsum(~asks)])
-    start = np.searchsorted(cell, cell[asking])
-    size = silent[np.searchsorted(cell, cell[asking], side="right")] - silent[start]
-    ends = np.cumsum(size)
-    left, right, places, at = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
-    while at < len(asking):
-        done = ends[at - 1] if at else 0
-        stop = max(at + 1, int(np.searchsorted(ends, done + _PAIRS, side="right")))
-        a, b = np.repeat(asking[at:stop], size[at:stop]), gather(start[at:stop], size[at:stop])
-        apart = own[a] != own[b]
-        a, b = a[apart], b[apart]
-        same = (sketch[a] == sketch[b]).sum(axis=1)
-        near = same >= least
-        left.append(a[near])
-        right.append(b[near])
-        places.append(same[near])
-        at = stop
-    a, b = np.concatenate(left), np.concatenate(right)
-    if nearest:
-        named = np.bincount(b, minlength=len(ids))
-        order = np.lexsort((ids[b], -named[b], -np.concatenate(places), a))
-        a, b = a[order], b[order]
-        best = np.concatenate([[True], a[1:] != a[:-1]])[:len(a)]
-        a, b = a[best], b[best]
-    return ids[a], ids[b]
-
-
-def _alike_signatures(rows: DataFrame, least: int, nearest: bool) -> DataFrame:
-    """Pairs ``(id, other)`` among ``rows (bucket, id, own, asks, n, asking, sketch)``.
-
-    A bucket of ``n`` texts, ``asking`` of which are unlike its centre, is laid out as cells of
-    bounded size in which every asking text meets every text once.
-    """
-    def parts(count: str) -> Column:
-        return F.ceil(F.col(count) / CELL_ROWS).cast("int")
-
-    def cells(some: DataFrame, asks: bool, row: Column, column: Column) -> DataFrame:
-        return (some.select("bucket", "id", "own", "sketch", F.lit(asks).alias("asks"), row.alias("row"),
-                            column.alias("column"))
-                .select(F.xxhash64("bucket", "row", "column").alias("cell"), "asks", "id", "own", "sketch"))
-
-    def every(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), parts(count) - 1))
-
-    def place(count: str) -> Column:
-        return F.pmod(F.hash("id"), parts(count))
-
-    def pairs(batches):
-        held = None
+    (rows_a, at_a), (rows_b, at_b) = (np.unique(x, return_inverse=True) for x in (a, b))
+    own, other = home.shingles(rows_a), visitors.shingles(rows_b)
+    of_a, of_b = (x[at_a, at_b] for x in _shared_weights(own, other, (len(rows_a), len(rows_b))))
+    total_a, total_b = (np.bincount(row, weight, size) for (row, _, weight), size in ((own, len(rows_a)), (other, len(rows_b))))
+    plain_a, plain_b = (np.bincount(row, weight > 1, size) == 0 for (row, _, weight), size in ((own, len(rows_a)), (other, len(rows_b))))
+    near = of_a / (total_a[at_a] + total_b[at_b] - of_a) >= least - _ROUNDING
+    rest = ~(plain_a[at_a] & plain_b[at_b])
+    near[rest] = np.minimum(of_a / total_a[at_a], of_b / total_b[at_b])[rest] >= least - _ROUNDING
+    rest = np.flatnonzero(rest & near)
+    step = max(1, 2_000_000 // max(1, len(own[0]) // len(rows_a) + len(other[0]) // len(rows_b)))
+    for start in range(0, len(rest), step):
+        some = rest[start:start + step]
+        sides = []
+        for texts, rows in ((home, a[some]), (visitors, b[some])):
+            place, shingle, weight = texts.shingles(rows)
+            sides += [place.astype(np.uint64) << np.uint64(_SHIFT) | shingle, weight]
+        near[some] = _similarities(*sides, len(some)) >= least - _ROUNDING
+    return near
+
+
+def links_in_cell(home: _Texts, visitors: _Texts, similarity: float) -> list[tuple[int, int]]:
+    """Links that join the classes of a cell's texts and its visitors; none joins the same two again."""
+    # Four standard deviations below the places in which texts of the wanted similarity agree.
+    alike = int(_PLACES * similarity - 4 * (_PLACES * similarity * (1 - similarity)) ** 0.5)
+    links = []
+    for start in range(0, len(home.id), _TURN):
+        for first in range(0, len(visitors.id), _PAIRS // _TURN):
+            apart = home.own[start:start + _TURN, None] != visitors.own[None, first:first + _PAIRS // _TURN]
+            a, b = (x + at for x, at in zip(np.nonzero(apart), (start, first)))
+            near = (home.sketch[a] == visitors.sketch[b]).sum(axis=1) >= alike
+            a, b = a[near], b[near]
+            if not len(a):
+                continue
+            near = _near_pairs(home, visitors, a, b, similarity)
+            a, b = a[near], b[near]
+            _, once = np.unique(np.stack([home.own[a], visitors.own[b]], 1), axis=0, return_index=True)
+            for i, j in zip(a[once], b[once]):
+                old, new = visitors.own[j], home.own[i]
+                if old != new:
+                    links.append((int(home.id[i]), int(visitors.id[j])))
+                    home.own[home.own == old] = new
+                    visitors.own[visitors.own == old] = new
+    return links
+
+
+def _links_in_cells(rows: DataFrame, similarity: float) -> DataFrame:
+    """Links ``(id, other)`` among ``rows (cell, visits, id, own, sketch, text)``."""
+    def links(batches):
+        cell, lying, home = None, [], None
         for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            held = rows if held is None else pa.concat_tables([held, rows])
-            cell = held.column("cell").to_numpy()
-            whole = int(np.searchsorted(cell, cell[-1])) if len(cell) else 0
-            if whole:   # the last cell may go on in the next batch
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in alike_in_cells(held.slice(0, whole), least, nearest)], ["id", "other"])
-                held = held.slice(whole)
-        if held is not None and len(held):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in alike_in_cells(held, least, nearest)], ["id", "other"])
-
-    laid = (cells(rows, False, every("asking"), place("n"))
-            .unionByName(cells(rows.where("asks"), True, place("asking"), every("n"))))
-    return (laid.repartition("cell").sortWithinPartitions("cell", "asks").mapInArrow(pairs, "id long, other long")
-            .select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other")).distinct())
+            key, visits = batch.column("cell").to_numpy(), batch.column("visits").to_numpy(zero_copy_only=False)
+            new = np.flatnonzero((key[1:] != key[:-1]) | (visits[1:] != visits[:-1])) + 1
+            found = []
+            for low, high in zip([0, *new], [*new, len(key)]):
+                part = pa.Table.from_batches([batch.slice(low, high - low)])
+                if not visits[low]:     # a cell's own texts come before its visitors
+                    if key[low] != cell:
+                        cell, lying, home = key[low], [], None
+                    lying.append(part)
+                    continue
+                home = home or _Texts.of(pa.concat_tables(lying))
+                for at, texts in text_blocks(part.column("text").combine_chunks(), 2_000_000):
+                    found += links_in_cell(home, _Texts.of(part.slice(at, len(texts))), similarity)
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["id", "other"])
+
+    return (rows.select("cell", "visits", "id", "own", "sketch", "text").repartition("cell")
+            .sortWithinPartitions("cell", "visits").mapInArrow(links, "id long, other long").distinct())
 
 
 def _alike(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
@@ -205,7 +268,7 @@ def _alike(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
         for batch in batches:
             for at, texts in text_blocks(batch.column("text"), 1_000_000):
                 score = similarities(texts, batch.column("other_text").slice(at, len(texts)))
-                yield batch.select(["id", "other"]).slice(at, len(texts)).filter(pa.array(score >= least))
+                yield batch.select(["id", "other"]).slice(at, len(texts)).filter(pa.array(score >= least - _ROUNDING))
 
     own = docs.select(F.col("doc_id").alias("id"), "text")
     other = docs.select(F.col("doc_id").alias("other"), F.col("text").alias("other_text"))
@@ -252,25 +315,39 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     # Per bucket the text with most candidates; the smaller id wins ties.
     centre = save(members.join(weight, "id").groupBy("bucket")
                   .agg(F.max(F.struct("weight", (-F.col("id")).alias("id"))).alias("best"))
-                  .select("bucket", (-F.col("best.id")).alias("other")), "centres")
+                  .select("bucket", (-F.col("best.id")).alias("other"), F.col("best.weight").alias("known")), "centres")
     links = save(_alike(members.join(centre, "bucket").where("id != other").select("id", "other").distinct(),
-                        texts, similarity), "links-0")
-    found = connected_components(links, "id", "other", work_dir=f"{folder}/classes-0")
-    # Four standard deviations below the places in which texts of the wanted similarity agree.
-    least = int(_PLACES * similarity - 4 * (_PLACES * similarity * (1 - similarity)) ** 0.5)
-    # Nearest partners first: they join further groups of a bucket, whose members then need no comparison.
-    for turn, nearest in ((1, True), (2, False)):
-        classes = found.select(F.col("node").alias("id"), F.col("component").alias("own"))
-        core = save(centre.withColumnRenamed("other", "id").join(classes, "id", "left")
-                    .select("bucket", F.coalesce("own", "id").alias("core")), f"cores-{turn}")
-        own = save(members.join(classes, "id", "left").join(core, "bucket")
-                   .select("bucket", "id", "n", F.coalesce("own", "id").alias("own"), "core")
-                   .withColumn("asks", F.col("own") != F.col("core")).drop("core"), f"own-{turn}")
-        open_buckets = save(own.where("asks").groupBy("bucket").agg(F.count(F.lit(1)).alias("asking")), f"open-{turn}")
-        rows = own.join(open_buckets, "bucket").join(signed.select("id", "sketch"), "id")
-        more = save(_alike(_alike_signatures(rows, least, nearest), texts, similarity), f"links-{turn}")
+                        texts, similarity), "links")
+    found = connected_components(links, "id", "other", work_dir=f"{folder}/classes")
+    classes = found.select(F.col("node").alias("id"), F.col("component").alias("own"))
+    core = save(centre.withColumnRenamed("other", "id").join(classes, "id", "left")
+                .select("bucket", F.coalesce("own", "id").alias("core")), "cores")
+    open_questions = save(members.join(classes, "id", "left").join(core, "bucket")
+                          .where(F.coalesce("own", "id") != F.col("core")).select("bucket", "id"), "open-questions")
+    if not open_questions.isEmpty():
+        # A text lies with others that know the same best centre, in as many cells as their number and size ask for.
+        home = save(members.join(centre, "bucket").groupBy("id")
+                    .agg(F.max(F.struct("known", (-F.col("other")).alias("centre"))).alias("best"))
+                    .select("id", F.col("best.centre").alias("centre"))
+                    .join(texts.select(F.col("doc_id").alias("id"), F.octet_length("text").alias("size")), "id"), "homes")
+        cells = save(home.groupBy("centre").agg(F.ceil(F.greatest(
+            F.count(F.lit(1)) / CELL_ROWS, F.sum("size") / CELL_BYTES)).alias("cells")), "cells")
+        lying = save(home.join(cells, "centre").select(
+            "id", F.xxhash64("centre", F.pmod(F.xxhash64("id"), F.col("cells"))).alias("cell")).distinct(), "lying")
+        near = save(members.join(open_questions.select("bucket").distinct(), "bucket", "left_semi").join(lying, "id")
+                    .select("bucket", "cell").distinct(), "bucket-cells")
+        visits = save(open_questions.join(near, "bucket").select("cell", "id").distinct(), "visits")
+        turns = save(visits.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / VISITORS).alias("turns")), "turns")
+        places = (lying.join(turns, "cell").withColumn("turn", F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1)))
+                  .select("cell", "turn", "id", F.lit(False).alias("visits"))
+                  .unionByName(visits.join(turns, "cell").select(
+                      "cell", F.pmod(F.xxhash64("id"), F.col("turns")).alias("turn"), "id", F.lit(True).alias("visits"))))
+        rows = (places.select(F.xxhash64("cell", "turn").alias("cell"), "visits", "id").join(classes, "id", "left")
+                .withColumn("own", F.coalesce("own", "id")).join(signed.select("id", "sketch"), "id")
+                .join(texts.withColumnRenamed("doc_id", "id"), "id"))
+        more = save(_links_in_cells(rows, similarity), "more-links")
         if not more.isEmpty():
-            found = save(_join_classes(found, more, f"{folder}/classes-{turn}"), f"found-{turn}")
+            found = _join_classes(found, more, f"{folder}/joined-classes")
     return (copies.join(found.withColumnRenamed("node", "copy_of"), "copy_of", "left")
             .select("doc_id", F.coalesce("component", "copy_of").alias("class_id")))
 

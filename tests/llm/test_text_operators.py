@@ -178,19 +178,41 @@ def test_no_link_is_lost_between_texts_unlike_their_centre(spark, prose):
     assert [found[i] for i in range(len(texts))] == want
 
 
-def test_cells_compare_every_pair_once(monkeypatch, spark):
-    """Small cells and batches give the pairs that one loop over all texts gives."""
-    monkeypatch.setattr(near_copies, "CELL_ROWS", 7)
-    rng, rows = np.random.default_rng(5), []
-    sketch = rng.integers(0, 3, (60, 120)).astype(np.uint8)
-    sketch[::2, :70] = sketch[0, :70]
-    for i in range(60):
-        rows.append((1, i, i % 20, i % 20 != 0, 60, 57, [int(x) for x in sketch[i].view(np.int64)]))
-    made = spark.createDataFrame(rows, "bucket long, id long, own long, asks boolean, n long, asking long, sketch array<long>")
-    want = {(a, b) for a in range(60) for b in range(a + 1, 60)
-            if a % 20 != b % 20 and (sketch[a] == sketch[b]).sum() >= 80}
-    found = near_copies._alike_signatures(made, 80, nearest=False).collect()
-    assert len(found) == len(want) > 100 and {(r.id, r.other) for r in found} == want
+def test_cells_link_what_one_loop_over_all_pairs_links(monkeypatch, prose):
+    """Texts with and without repeated shingles; every link is a real one, and none joins two classes again."""
+    monkeypatch.setattr(near_copies, "_TURN", 7)
+    monkeypatch.setattr(near_copies, "_PAIRS", 70)
+    rng, texts = random.Random(4), []
+    for i in range(90):
+        words = (prose(600 + i % 5, 70) + (" again and again and" * 4 if i % 3 == 0 else "")).split()
+        for at in rng.sample(range(70), i % 4):
+            words[at] = f"edit{i}"
+        texts.append(" ".join(words))
+
+    def side(ids):
+        column = pa.array([texts[i] for i in ids])
+        return near_copies._Texts(np.array(ids), np.array(ids), near_copies.signatures(column).astype(np.uint8),
+                                  *near_copies.weighted_shingles(column))
+
+    def classes(links):
+        own = list(range(90))
+        for a, b in links:
+            own = [own[a] if x == own[b] else x for x in own]
+        return {frozenset(i for i in range(90) if own[i] == x) for x in own}
+
+    home, visitors = list(range(50)), list(range(50, 90))
+    pairs = [(a, b) for a in home for b in visitors]
+    score = near_copies.similarities(pa.array([texts[a] for a, _ in pairs]), pa.array([texts[b] for _, b in pairs]))
+    near = {p for p, s in zip(pairs, score) if s >= 0.8 - 1e-9}
+    found = near_copies.links_in_cell(side(home), side(visitors), 0.8)
+    assert set(found) <= near and classes(found) == classes(near)
+    assert len(found) == 90 - len(classes(near)) < len(near)
+
+
+def test_small_cells_and_few_visitors_give_the_same_classes(monkeypatch, spark, prose):
+    for name, value in (("CELL_ROWS", 4), ("VISITORS", 3)):
+        monkeypatch.setattr(near_copies, name, value)
+    test_no_link_is_lost_between_texts_unlike_their_centre(spark, prose)
 
 
 def test_repeated_passages_stay_once(spark, prose, odd_docs, no_docs):
