@@ -171,7 +171,8 @@ class SequenceWriter:
         self.held.append(ids.astype(self.kind.to_pandas_dtype()))
         self.held_size += len(ids)
         if self.held_size >= self.length * BATCH_ROWS:
-            self._write(self.held_size // self.length * self.length)
+            # Only the last batch may be short: a row's number then names its batch.
+            self._write(self.held_size // (self.length * BATCH_ROWS) * self.length * BATCH_ROWS)
 
     def _write(self, size: int) -> None:
         ids = np.concatenate(self.held)
