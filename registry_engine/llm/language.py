@@ -32,7 +32,7 @@ from registry_engine.llm.words import text_blocks
 from registry_engine.session import read_table
 
 PER_LANGUAGE = 200          # documents whose text makes a language's dictionary, at most
-EXCERPT_CHARS = 2_000       # text that one such document gives
+EXCERPT_CHARS = 2_000       # text that one such document gives, from anywhere in it
 DICTIONARY_BYTES = 32_000
 LANGUAGE_BLOCK = 200        # languages whose compressors are held at once
 PIECE_BYTES = 1_500         # longer pieces would become their own dictionary
@@ -130,7 +130,8 @@ def _dictionaries(batches):
 def fit_languages(docs: DataFrame, label: str = "lang", per_language: int = PER_LANGUAGE) -> LanguageModel:
     """Build dictionaries from ``docs (doc_id, text, label)``; rows without text or label are left out."""
     chosen = sample_ids(docs.where(F.col("text").isNotNull()), label, per_language)
-    excerpt = F.substring("text", 1, EXCERPT_CHARS)
+    starts = F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(0)) + 1
+    excerpt = F.substr("text", F.pmod(F.xxhash64("text"), starts).cast("int") + 1, F.lit(EXCERPT_CHARS))
     rows = (docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(chosen), "doc_id")
             .groupBy("label").agg(F.array_sort(F.collect_set(F.struct(
                 F.xxhash64(excerpt).alias("order"), excerpt.alias("text")))).alias("excerpts"))
