@@ -158,7 +158,9 @@ def fit_quality(docs: DataFrame, labelled: DataFrame, label: str = "quality",
 
 
 def score_texts(docs: DataFrame, model, keep: list[str], threshold: float = THRESHOLD) -> DataFrame:
-    """``keep`` columns plus ``score`` and ``predicted`` for every row, by a model with ``score``."""
+    """``keep`` columns plus ``score`` and ``predicted`` (replaced where kept), by a model with ``score``."""
+    keep = [c for c in keep if c not in ("score", "predicted")]
+
     def rows(batches):
         for batch in batches:
             score = model.score(batch.column(len(keep)))

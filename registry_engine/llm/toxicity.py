@@ -4,8 +4,8 @@ Next to a weight, every term has a short vector; the product of two terms'
 vectors is the weight of their meeting in one text, so that an insult beside
 a group's name can count for more than both alone (Rendle, 2010).  The model
 keeps up to ``TERMS`` buckets whose presence tells most about the label among
-at most ``PER_LABEL`` training documents of each label, and scores every
-whole text by the distinct terms it holds.
+at most ``PER_LABEL`` training documents of each label, alone or together with
+another bucket, and scores every whole text by the distinct terms it holds.
 
 Defined results: a null text scores like an empty one; a text without known
 terms gets the model's base score; one label only (or none) in training gives
@@ -32,6 +32,8 @@ PER_LABEL = 8_000     # documents of each label that the model is fitted on, at
 BUCKETS = 1 << 20
 TERMS = 2_048         # buckets that the model keeps
 SIGNIFICANT = 15.0    # least likelihood-ratio statistic of a kept bucket (chance: 1 in 10,000)
+PAIRED_TERMS = 2_048  # commonest buckets of the training documents, whose pairs are looked at
+SIGNIFICANT_PAIR = 45.0     # the same for a pair, beyond what its terms tell alone (2 million pairs)
 FACTORS = 8           # length of a term's vector
 
 
@@ -66,20 +68,50 @@ class ToxicityModel:
 
 
 def telling_terms(rows: SparseRows, label: np.ndarray, weight: np.ndarray, count: int) -> np.ndarray:
-    """The buckets whose presence shares most information with the label."""
+    """The buckets whose presence, or meeting with another, shares most information with the label."""
     of = np.repeat(np.arange(len(rows)), np.diff(rows.start))
     total = weight.sum()
     held = np.bincount(rows.bucket, weights=weight[of], minlength=BUCKETS) / total
     both = np.bincount(rows.bucket, weights=(weight * label)[of], minlength=BUCKETS) / total
     one = (weight * label).sum() / total
+    gain = 2 * len(rows) * _shared_information(held, both, one)
+    gain[gain <= SIGNIFICANT] = 0
+    common = np.argsort(-held, kind="stable")[:PAIRED_TERMS]
+    common = common[held[common] > 0]
+    pair_held, pair_both = _meetings(rows, common, weight / total, label)
+    pair = 2 * len(rows) * _shared_information(pair_held, pair_both, one)
+    alone = gain[common]
+    pair[pair - np.maximum(alone[:, None], alone) <= SIGNIFICANT_PAIR] = 0
+    np.fill_diagonal(pair, 0)
+    gain[common] = np.maximum(alone, pair.max(axis=1, initial=0))
+    best = np.argsort(-gain, kind="stable")[:count]
+    return best[gain[best] > 0]
+
 
+def _shared_information(held: np.ndarray, both: np.ndarray, one: float) -> np.ndarray:
+    """Mutual information of a mark and the label, from the shares of texts with the mark, with both, and with label 1."""
     def part(joint, a, b):
         return np.where(joint > 0, joint * np.log(np.maximum(joint, 1e-300) / np.maximum(a * b, 1e-300)), 0)
 
-    gain = (part(both, held, one) + part(held - both, held, 1 - one)
+    return (part(both, held, one) + part(held - both, held, 1 - one)
             + part(one - both, 1 - held, one) + part(1 - one - held + both, 1 - held, 1 - one))
-    best = np.argsort(-gain, kind="stable")[:count]
-    return best[2 * len(rows) * gain[best] > SIGNIFICANT]
+
+
+def _meetings(rows: SparseRows, terms: np.ndarray, share: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per pair of terms: the share of texts that hold both, and of those the part with label 1."""
+    column = np.full(BUCKETS, -1)
+    column[terms] = np.arange(len(terms))
+    found = np.zeros((2, len(terms), len(terms)))
+    for value in (0, 1):
+        chosen = np.flatnonzero(label == value)
+        for at in range(0, len(chosen), 2_000):
+            some = chosen[at:at + 2_000]
+            table = np.zeros((len(some), len(terms)), np.float32)
+            for i, row in enumerate(some):
+                place = column[rows.bucket[rows.start[row]:rows.start[row + 1]]]
+                table[i, place[place >= 0]] = 1
+            found[value] += share[some[0]] * (table.T @ table)     # texts of one label weigh the same
+    return found.sum(axis=0), found[1]
 
 
 def fit_model(lists: list[np.ndarray], label: np.ndarray, share_of_one: float, epochs: int = 80,

@@ -76,7 +76,7 @@ def test_models_learn_a_marker_and_take_odd_rows(spark, prose, odd_docs, no_docs
     model = fit(docs, labels, "mark")
     held_out = quality.score_texts(docs.where("doc_id >= 300"), model, ["doc_id"]).collect()
     assert np.mean([r.predicted == (r.doc_id % 4 == 0) for r in held_out]) > 0.95
-    odd = quality.score_texts(odd_docs, model, ["doc_id"]).collect()
+    odd = quality.score_texts(odd_docs, model, ["doc_id", "score"]).collect()     # a clashing column is replaced
     assert len(odd) == 8 and all(0 <= r.score <= 1 for r in odd)
     unlearned = fit(docs, labels.limit(0), "mark")
     assert all(r.score == 0.5 for r in quality.score_texts(docs.limit(3), unlearned, ["doc_id"]).collect())
@@ -119,6 +119,47 @@ def test_short_texts_with_letters_are_kept(spark, prose):
     assert kept == {*range(60), 100, 101, 102}
 
 
+def test_language_samples_come_from_anywhere_in_a_text(spark, prose):
+    """Long texts that begin alike and go on in two made-up languages."""
+    start = prose(1, 400)
+    ends = {"x": "ka lo mi nu", "y": "ber dog fip gut"}
+    rows = [(i, start + " " + prose(i, 3_000, ends[lang]), lang) for i, lang in enumerate("xy" * 8)]
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert [x for x, _, _ in model.predict([prose(90, 40, ends["x"]), prose(91, 40, ends["y"])])] == ["x", "y"]
+
+
+@pytest.mark.parametrize("wanted", [lambda a, b: a != b, lambda a, b: a and b])
+def test_toxicity_learns_words_that_tell_only_in_pairs(wanted):
+    """Made-up words: the label depends on which of two a text holds, among words that say nothing."""
+    rng = random.Random(8)
+    lists, labels = [], []
+    for _ in range(3_000):
+        a, b = rng.random() < 0.5, rng.random() < 0.5
+        lists.append(np.array(sorted({*rng.sample(range(100, 600), 20), *[1] * a, *[2] * b}), np.int32))
+        labels.append(int(wanted(a, b)))
+    model = toxicity.fit_model(lists[:2_000], np.array(labels[:2_000]), 0.5)
+    size = [len(x) for x in lists[2_000:]]
+    row, term = np.repeat(np.arange(1_000), size), np.concatenate(lists[2_000:])
+    margin = model.margin(row, term, 1_000)
+    assert ((margin > 0) == np.array(labels[2_000:])).mean() > 0.9
+    for i in range(5):     # the score is a plain sum over terms and pairs
+        held = model.place[lists[2_000 + i]]
+        pairs = sum(model.factors[x] @ model.factors[y] for k, x in enumerate(held) for y in held[:k])
+        assert margin[i] == pytest.approx(model.base + model.weights[held].sum() + pairs)
+
+
+def test_only_the_last_batch_of_a_token_file_is_short(tmp_path):
+    writer = token_files.SequenceWriter(str(tmp_path), 4, pa.uint32())
+    for i in range(7):
+        writer.add(pa.array([i]), np.full(1_500, i), np.array([0, 1_500]))
+    writer.close()
+    file = pa.ipc.open_file(str(tmp_path / f"{writer.name}.tokens.arrow"))
+    sizes = [file.get_batch(i).num_rows for i in range(file.num_record_batches)]
+    assert sizes[:-1] == [token_files.BATCH_ROWS] * (len(sizes) - 1) and sum(sizes) == 7 * 1_500 // 4
+    row = 1_500     # a row is found by its number alone
+    assert file.get_batch(row // token_files.BATCH_ROWS)["ids"][row % token_files.BATCH_ROWS].as_py() == [4] * 4
+
+
 # Copies -----------------------------------------------------------------------
 
 def test_similarity_equals_its_definition(prose):
