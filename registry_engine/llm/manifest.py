@@ -133,11 +133,13 @@ def proofs(manifest: Manifest, requests: DataFrame | None = None) -> DataFrame:
     """
     asked = manifest.leaves if requests is None else requests
     asked = asked.withColumn("above", F.expr("substring(address, 1, length(address) - 1)"))
+    spark = asked.sparkSession
     steps = "array<struct<left:string,right:string>>"
-    level = asked.sparkSession.range(0 if manifest.root is None else 1).select(
-        F.lit("").alias("above"), F.lit(manifest.root).alias("digest"), F.array().cast(steps).alias("way"),
-        F.lit(None).cast("string").alias("source_node"))
-    reached = None
+    if not manifest.longest:        # a single document, or none
+        return asked.select("*", F.array().cast(steps).alias("path"), F.col("leaf").alias("subroot")).drop("above")
+    level = spark.range(1).select(F.lit("").alias("above"), F.lit(manifest.root).alias("digest"),
+                                  F.array().cast(steps).alias("way"), F.lit(None).cast("string").alias("source_node"))
+    folder = fresh_dir(spark, "proofs")
     for length in range(manifest.longest):
         if length == manifest.source_digits:
             level = level.withColumn("source_node", F.col("digest"))
@@ -146,15 +148,16 @@ def proofs(manifest: Manifest, requests: DataFrame | None = None) -> DataFrame:
                                "above", "left_semi")
         # Equal subtrees are one record.  Leaves that lie higher than others have none.
         store = manifest.records(length).select("digest", "children", "inner").dropDuplicates(["digest"])
-        held = level.join(store, "digest").drop("digest")
-        reached = held.drop("inner") if reached is None else reached.unionByName(held.drop("inner"))
-        level = held.where("inner").select("*", F.posexplode("children").alias("digit", "digest")).select(
-            F.concat("above", F.hex("digit")).alias("above"), "digest", "source_node",
-            F.concat("way", F.array(step(F.col("digit")))).alias("way"))
-    if reached is None:             # a single document, or none
-        return asked.select("*", F.array().cast(steps).alias("path"), F.col("leaf").alias("subroot")).drop("above")
+        # Ways are far larger than their estimates, so they are merged and never sent to every executor.
+        # Saved, a level is worked out once for its leaves and for all levels below it.
+        level.hint("merge").join(store, "digest").drop("digest").write.parquet(f"{folder}/length={length}")
+        level = (spark.read.parquet(f"{folder}/length={length}").where("inner")
+                 .select("*", F.posexplode("children").alias("digit", "digest"))
+                 .select(F.concat("above", F.hex("digit")).alias("above"), "digest", "source_node",
+                         F.concat("way", F.array(step(F.col("digit")))).alias("way")))
+    reached = spark.read.parquet(folder).drop("inner", "length")
     last = step(F.conv(F.right("address", F.lit(1)), 16, 10).cast("int"))
-    return (asked.join(reached, "above")
+    return (asked.join(reached.hint("merge"), "above")
             .withColumn("path", F.reverse(F.concat("way", F.array(last))))
             .withColumn("subroot", F.coalesce("source_node", "leaf"))
             .drop("above", "way", "children", "source_node"))

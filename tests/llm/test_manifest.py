@@ -80,3 +80,11 @@ def test_requested_proofs_and_repeated_rows(spark, odd_docs, no_docs):
         assert len(rows) == (24 if asked is None else asked.count()) and {r.top for r in rows} <= {made.root}
     empty = manifest.build_manifest(no_docs.select("doc_id", "source", F.lit("").alias("leaf")))
     assert empty.root is None and manifest.proofs(empty).count() == 0
+
+
+def test_ways_to_the_leaves_are_never_broadcast(spark):
+    leaves = spark.range(5000).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"),
+                                      F.sha2(F.col("id").cast("string"), 256).alias("leaf"))
+    found = manifest.proofs(manifest.build_manifest(leaves))
+    assert found.count() == 5000
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
