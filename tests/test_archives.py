@@ -227,6 +227,21 @@ def test_one_large_member_is_split_by_many_tasks(spark, monkeypatch):
     assert len(parts) > 1 and sum(p["count"] for p in parts) == 20_000
 
 
+def test_a_task_holds_one_piece_at_a_time(spark, monkeypatch):
+    import pyarrow as pa
+
+    def rows_at_once(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [*[pa.array(["a"])] * 4, pa.array([batch.num_rows], pa.int32()), pa.array(["1;x"])], names)
+
+    names = src.zip_records.RECORD_NAMES
+    monkeypatch.setattr(src.zip_records, "piece_records", rows_at_once)
+    pieces = spark.createDataFrame([("a.zip", "m", "cnaes", "piece", i, bytearray(b"1;x\n")) for i in range(40)],
+                                   src.PIECE_SCHEMA)
+    assert [r.n_fields for r in src.records_of(pieces).collect()] == [1] * 40
+
+
 def test_extracted_files_splittable_read(spark, tmp_path):
     from registry_engine.sources.csv_files import read_layout_csv
     # Made-up company rows without quoted line breaks, repeated to span several splits.
