@@ -45,26 +45,23 @@ def _words(text: Column) -> Column:
     return F.split(F.rtrim(text, F.lit(_BLANKS)), r"\s+")
 
 
-def _from(values: str, place: int) -> Column:
-    return F.slice(values, place + 1, F.size(values))
-
-
 def _fingerprints(docs: DataFrame) -> DataFrame:
     """``(doc_id, at, run)``: the hashes of the chosen runs and the places of their first words."""
     found = (docs.where(F.col("doc_id").isNotNull() & (F.col("text") != ""))
-             .select("doc_id", F.transform(_words(F.col("text")), lambda word: F.xxhash64(word)).alias("words"))
-             .where(F.size("words") >= RUN_WORDS))
-    ordered = F.transform(F.slice("words", F.lit(1), F.size("words") - RUN_WORDS + 1),
-                          lambda word, at: word.bitwiseAND(~_PLACE_BITS).bitwiseOR(at.cast("long")))
-    found, width = found.withColumn("least", ordered), 1
-    while width < WINDOW_WORDS:     # the least of 1, 2, 4, ... words from each on
-        step = min(width, WINDOW_WORDS - width)
-        found = found.withColumn("least", F.when(F.size("least") > step, F.zip_with(
-            "least", _from("least", step), lambda a, b: F.least(a, b))).otherwise(F.col("least")))
-        width += step
-    place = F.transform(F.array_distinct("least"), lambda x: x.bitwiseAND(_PLACE_BITS).cast("int"))
-    return found.select("doc_id", F.inline(F.transform(place, lambda at: F.struct(
-        at.alias("at"), F.xxhash64(F.slice("words", at + 1, F.lit(RUN_WORDS))).alias("run")))))
+             .select("doc_id", F.transform(_words(F.col("text")), lambda word: F.xxhash64(word)).alias("words")))
+    begins = F.slice("words", F.lit(1), F.greatest(F.size("words") - RUN_WORDS + 1, F.lit(0)))
+    ordered = F.transform(begins, lambda word, at: word.bitwiseAND(~_PLACE_BITS).bitwiseOR(at.cast("long")))
+    # One row per window: Spark compiles expressions on rows, but interprets functions of array elements.
+    windows = (found.select("doc_id", "words", ordered.alias("ordered"))
+               .select("*", F.explode(F.sequence(F.lit(0), F.size("ordered"))).alias("begin")))
+    least = F.array_min(F.slice("ordered", F.col("begin") + 1, F.lit(WINDOW_WORDS)))
+    # A window's least word is new if it is the last one, or if the word just left behind was less.
+    left = F.coalesce(F.get("ordered", F.col("begin") - 1), F.lit(-1 << 63))
+    last = F.get("ordered", F.col("begin") + WINDOW_WORDS - 1)
+    # Without coalesce, Spark would also test "ordered" for null, and split every text again for that.
+    return (windows.where(F.coalesce(F.least(left, last) <= least, F.lit(False)))
+            .select("doc_id", "words", least.bitwiseAND(_PLACE_BITS).cast("int").alias("at"))
+            .select("doc_id", "at", F.xxhash64(F.slice("words", F.col("at") + 1, F.lit(RUN_WORDS))).alias("run")))
 
 
 def _bounded(small: DataFrame, size: int) -> DataFrame:
@@ -78,10 +75,11 @@ def _surroundings(docs: DataFrame, places: DataFrame) -> DataFrame:
     asked = places.groupBy("doc").agg(F.collect_set("at").alias("places"))       # at most a document's words
     return (docs.join(_bounded(asked, places.count()), F.col("doc_id") == F.col("doc"))
             .select("doc", "places", _words(F.col("text")).alias("words"))
-            .select("doc", F.inline(F.transform("places", lambda at: F.struct(
-                at.alias("at"),
-                F.reverse(F.slice("words", F.greatest(at - edge, F.lit(0)) + 1, F.least(at, F.lit(edge)))).alias("before"),
-                F.slice("words", at + RUN_WORDS + 1, F.lit(edge)).alias("after"))))))
+            .select("doc", "words", F.explode("places").alias("at"))
+            .select("doc", "at",
+                    F.reverse(F.slice("words", F.greatest(F.col("at") - edge, F.lit(0)) + 1,
+                                      F.least("at", F.lit(edge)))).alias("before"),
+                    F.slice("words", F.col("at") + RUN_WORDS + 1, F.lit(edge)).alias("after")))
 
 
 def _numbered_spans(spans: DataFrame) -> DataFrame:

@@ -283,6 +283,23 @@ def test_repeated_passages_go_from_their_first_word_to_their_last(spark, prose):
             assert found[i].removed_units == len(shared.split())
 
 
+def test_fingerprints_are_the_least_words_of_all_windows_found_by_compiled_code(spark, prose, odd_docs):
+    texts = [prose(700 + i, size) for i, size in enumerate((13, 14, 15, 26, 27, 28, 41, 300))] + ["same " * 50]
+    docs = table(spark, texts).select("doc_id", "text")
+    hashes = {r.doc_id: r.words for r in docs.select("doc_id", F.transform(
+        F.split(F.rtrim("text"), " "), lambda word: F.xxhash64(word)).alias("words")).collect()}
+    wanted = set()
+    for doc, words in hashes.items():
+        begins = range(len(words) - repeated_runs.RUN_WORDS + 1)
+        wanted |= {(doc, min(begins[i:i + repeated_runs.WINDOW_WORDS], key=lambda at: (words[at] >> 28, at))) for i in begins}
+    found = repeated_runs._fingerprints(docs)
+    rows = [(r.doc_id, r["at"]) for r in found.collect()]
+    assert len(rows) == len(set(rows)) and set(rows) == wanted
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "*(" in plan.split("Generate")[0].splitlines()[-1] and plan.count("split(") == 1
+    assert {r.doc_id for r in repeated_runs._fingerprints(odd_docs.select("doc_id", "text")).collect()} == {7}
+
+
 def test_benchmark_items_are_found_whole_and_edited(spark, prose, odd_docs, no_docs):
     items = [prose(500 + i, 40) for i in range(5)]
     words = items[1].split()
